@@ -149,11 +149,12 @@ def recommend_emergency_room(candidates: DataFrame, probes: DataFrame) -> DataFr
     best = (scored.groupBy("request_id")
             .agg(F.min_by(F.struct("hpid", "distance_km", "free_beds", "score"), key).alias("b"))
             .select("request_id", "b.*"))
-    dist = F.format_number(F.col("distance_km"), 1)
-    reason_en = F.concat(F.lit("Nearest good match: "), F.col("free_beds").cast("string"),
-                         F.lit(" general ER beds free, "), dist, F.lit(" km away."))
-    reason_ko = F.concat(F.lit("응급실 일반 병상 "), F.col("free_beds").cast("string"),
-                         F.lit("개 여유, 거리 "), dist, F.lit("km."))
+    metres = F.round(F.col("distance_km") * 1000).cast("long").cast("string")
+    beds = F.col("free_beds").cast("string")
+    reason_en = F.concat(F.lit("Best balance of free beds and distance: "), beds,
+                         F.lit(" general ER beds free, "), metres, F.lit(" m away."))
+    reason_ko = F.concat(F.lit("여유 병상과 거리를 함께 고려한 추천: 응급실 일반 병상 "), beds,
+                         F.lit("개 여유, 거리 "), metres, F.lit("m."))
     return (best.join(probes.select("request_id", "language"), "request_id", "inner")
             .select("request_id", "hpid", "distance_km", "free_beds", "score", "language",
                     F.when(F.col("language") == "en", reason_en).otherwise(reason_ko).alias("reason")))
@@ -164,3 +165,116 @@ def emergency_recommendation(requests: DataFrame, facilities: DataFrame,
     """Pick one ER per recommendation request from its bed-search candidates."""
     probes = routed_probes(requests, "recommend")
     return recommend_emergency_room(bed_candidates(probes, facilities, bed_status), probes)
+
+
+def request_pairs(requests: DataFrame, facilities: DataFrame,
+                  radius_km: float = CLINIC_RADIUS_KM) -> DataFrame:
+    """Every (request, facility) pair within ``radius_km``, any route."""
+    probes = normalize_probes(requests).filter(valid_point("lat", "lng"))
+    point_keys = ["lat", "lng"]
+    points = probes.select(*point_keys).distinct()
+    pairs = radius_join(points, facilities.select("hpid", "lat", "lon"), radius_km,
+                        point_keys=point_keys, point_lat="lat", point_lon="lng")
+    return (probes.select("request_id", *point_keys).join(pairs, point_keys, "inner")
+            .select("request_id", "hpid", "distance_km"))
+
+
+def ranked_request_pairs(requests: DataFrame, facilities: DataFrame,
+                         radius_km: float = CLINIC_RADIUS_KM) -> DataFrame:
+    """:func:`request_pairs` with each request's results ranked by distance."""
+    probes = normalize_probes(requests).filter(valid_point("lat", "lng"))
+    point_keys = ["lat", "lng"]
+    points = probes.select(*point_keys).distinct()
+    ranked = _point_ranked(points, facilities.select("hpid", "lat", "lon"), radius_km, point_keys)
+    return (probes.select("request_id", *point_keys).join(ranked, point_keys, "inner")
+            .select("request_id", "hpid", "distance_km", F.col("rank").cast("int").alias("rank")))
+
+
+def nearest_facilities(requests: DataFrame, facilities: DataFrame, k: int = 10,
+                       max_km: float = 5.0, er_only: bool = False) -> DataFrame:
+    """The ``k`` nearest facilities within ``max_km`` of every request point.
+
+    The per-point ``row_number() <= k`` filter plans as a window group limit,
+    so each point keeps at most ``k`` rows before the join back.
+    """
+    probes = normalize_probes(requests).filter(valid_point("lat", "lng"))
+    places = emergency_rooms(facilities) if er_only else facilities
+    point_keys = ["lat", "lng"]
+    points = probes.select(*point_keys).distinct()
+    ranked = _point_ranked(points, places.select("hpid", "lat", "lon", "name", "er_tel"),
+                           max_km, point_keys).filter(F.col("rank") <= k)
+    return (probes.select("request_id", *point_keys).join(ranked, point_keys, "inner")
+            .select("request_id", "hpid", F.col("rank").cast("int").alias("rank"),
+                    "name", "er_tel", "distance_km"))
+
+
+# Search radii (km) tried in turn when looking for the nearest room with no
+# bound; the last one reaches every point on the sphere.
+NEAREST_STEPS_KM = (40.0, 160.0, 640.0, 2560.0, 20040.0)
+
+
+def nearest_place(points: DataFrame, places: DataFrame, point_keys, first_radius_km: float,
+                  steps=NEAREST_STEPS_KM) -> DataFrame:
+    """Nearest place (ties to the smaller id) for each point, at any distance.
+
+    The search widens through a fixed ladder of radii: a point whose nearest
+    place lies within a radius is settled there, and only unsettled points
+    go on to the next, wider step.  Every step is an ordinary radius join,
+    so no step pairs all points with all places unless nothing is near.
+    """
+    found = None
+    remaining = points
+    for radius in (first_radius_km,) + tuple(s for s in steps if s > first_radius_km):
+        pairs = radius_join(remaining, places, radius, point_keys=point_keys,
+                            point_lat="lat", point_lon="lng", cell_km=max(radius / 2, 1.0))
+        key = F.struct(F.col("distance_km").alias("d"), F.col("hpid").alias("h"))
+        best = (pairs.groupBy(*point_keys)
+                .agg(F.min_by(F.struct("hpid", "distance_km"), key).alias("b"))
+                .select(*point_keys, F.col("b.hpid").alias("nearest_hpid"),
+                        F.col("b.distance_km").alias("nearest_km")))
+        found = best if found is None else found.unionByName(best)
+        remaining = remaining.join(best.select(*point_keys), point_keys, "left_anti")
+    return found
+
+
+def er_coverage_gaps(requests: DataFrame, facilities: DataFrame,
+                     radius_km: float = ER_RADIUS_KM) -> DataFrame:
+    """Emergency requests with no ER within ``radius_km``, with the nearest ER anywhere."""
+    probes = routed_probes(requests, "emergency")
+    point_keys = ["lat", "lng"]
+    ers = emergency_rooms(facilities).select("hpid", "lat", "lon")
+    points = probes.select(*point_keys).distinct()
+    covered = radius_join(points, ers, radius_km, point_keys=point_keys,
+                          point_lat="lat", point_lon="lng").select(*point_keys).distinct()
+    gaps = points.join(covered, point_keys, "left_anti")
+    nearest = nearest_place(gaps, ers, point_keys, radius_km * 4)
+    return (probes.join(gaps, point_keys, "left_semi")
+            .join(nearest, point_keys, "left")
+            .select("request_id", "origin", "lat", "lng", "nearest_hpid", "nearest_km"))
+
+
+def facility_detail(requests: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Full directory record per detail request, with the open flag at its time."""
+    probes = normalize_probes(requests.filter(F.col("route") == "detail"))
+    cols = [c for c in facilities.columns]
+    return (probes.select("request_id", "hpid", "at").join(facilities, "hpid", "inner")
+            .select("request_id", *cols, is_open("hours", "at").alias("is_open")))
+
+
+def pair_distances(requests: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Distance between each detail request's point and the facility it names."""
+    reqs = (requests.filter(F.col("route") == "detail").dropDuplicates(["request_id"])
+            .filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
+            .select("request_id", "hpid", F.col("lat").alias("r_lat"), F.col("lng").alias("r_lng")))
+    fac = facilities.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("hpid", "lat", "lon")
+    from carepulse.functions.geo import haversine_km
+    return (reqs.join(fac, "hpid", "inner")
+            .select("request_id", "hpid", haversine_km("r_lat", "r_lng", "lat", "lon").alias("distance_km")))
+
+
+def search_counts(requests: DataFrame, results: DataFrame, route: str = "clinic") -> DataFrame:
+    """Results per request of a route, zero included."""
+    ids = requests.filter(F.col("route") == route).select("request_id").distinct()
+    hits = results.groupBy("request_id").agg(F.count(F.lit(1)).alias("hits"))
+    return (ids.join(hits, "request_id", "left")
+            .select("request_id", F.coalesce(F.col("hits"), F.lit(0)).cast("long").alias("hits")))

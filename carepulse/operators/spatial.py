@@ -117,17 +117,25 @@ def radius_join(points: DataFrame, places: DataFrame, radius, *,
     pls = place_cells(places, g, n, place_lat, place_lon)
     pls = (pls.withColumnRenamed(place_lat, "place_lat")
            .withColumnRenamed(place_lon, "place_lon"))
+    # Place columns are renamed apart from the point columns so the join
+    # condition and the output never depend on column lineage.
+    pls = pls.select(*[F.col(c).alias(f"_pl_{c}") for c in pls.columns])
     keys = ["cy", "cx"]
     if salt > 1:
         pts = pts.withColumn("_salt", F.pmod(F.xxhash64(*point_keys), F.lit(salt)))
-        pls = pls.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                           F.lit(salt - 1).cast("long"))))
+        pls = pls.withColumn("_pl__salt", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                               F.lit(salt - 1).cast("long"))))
         keys.append("_salt")
-    cond = [pts[k] == pls[k] for k in keys]
-    cond += [pts[a] == pls[b] for a, b in extra_keys]
+    cond = [F.col(k) == F.col(f"_pl_{k}") for k in keys]
+    cond += [F.col(a) == F.col(f"_pl_{b}") for a, b in extra_keys]
     joined = pts.join(pls, cond, "inner")
-    dist = haversine_km(pts[point_lat], pts[point_lon], pls["place_lat"], pls["place_lon"])
-    out_cols = [pts[c] for c in points.columns] + \
-        [pls[c] for c in pls.columns if c not in keys and c not in points.columns]
-    return (joined.select(*out_cols, dist.alias("distance_km"))
+    dist = haversine_km(F.col(point_lat), F.col(point_lon), F.col("_pl_place_lat"), F.col("_pl_place_lon"))
+    place_out = [F.col(f"_pl_{c}").alias(c) for c in places_columns(pls)
+                 if c not in keys and c not in points.columns]
+    return (joined.select(*[F.col(c) for c in points.columns], *place_out,
+                          dist.alias("distance_km"))
             .filter(F.col("distance_km") <= r))
+
+
+def places_columns(renamed: DataFrame) -> list[str]:
+    return [c[len("_pl_"):] for c in renamed.columns if c.startswith("_pl_")]
