@@ -9,8 +9,8 @@ from carepulse.plans.search import open_sql
 from carepulse.sources import snapshots, tables
 
 _REGION_SQL = """
-  list_filter(string_split(addr, ' '), w -> w <> '')[1] AS province,
-  list_filter(string_split(addr, ' '), w -> w <> '')[2] AS district"""
+  list_filter(string_split(addr, ' '), lambda w: w <> '')[1] AS province,
+  list_filter(string_split(addr, ' '), lambda w: w <> '')[2] AS district"""
 
 FACILITY_SCAN_SQL = """
 SELECT hpid, name, name_en, addr, addr_en, tel, lat, lon, departments, hours FROM facilities
