@@ -57,3 +57,16 @@ def work_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, kind: str) -> str:
     """A fresh, never-reused folder below the work folder for one output."""
     return f"{work_dir(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
+def materialize(df, kind: str = "stage"):
+    """Cut lineage by writing ``df`` as a table in the shared work folder.
+
+    Used where one parsed input feeds several branches of a job, so the
+    expensive parse runs once (a single pass, unlike an RDD checkpoint of an
+    unpersisted plan) and a lost executor never replays it.
+    """
+    spark = df.sparkSession
+    out = new_output_dir(spark, kind)
+    df.write.parquet(out)
+    return spark.read.parquet(out)
