@@ -70,7 +70,8 @@ def place_cells(places: DataFrame, g: float, n: int, lat="lat", lon="lon") -> Da
 
 def point_cover(points: DataFrame, radius: Column, g: float, n: int,
                 lat="lat", lon="lon") -> DataFrame:
-    """Explodes each point into the cells of its search box (``cy``, ``cx``)."""
+    """Adds the search box of each point: ``_ys`` (latitude cells), ``_x0``/``_x1``
+    (longitude cells, unwrapped), ``_full`` (all longitudes) and ``_ncells``."""
     plat, plon = F.col(lat), F.col(lon)
     h = F.degrees(radius / EARTH_RADIUS_KM) + BOX_PAD_DEG
     polar = F.abs(plat) + h >= 90.0
@@ -79,16 +80,28 @@ def point_cover(points: DataFrame, radius: Column, g: float, n: int,
     x0 = F.floor((plon - w + 180.0) / g)
     x1 = F.floor((plon + w + 180.0) / g)
     full = polar | (x1 - x0 + 1 >= n)
-    xs = F.when(full, F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))) \
-        .otherwise(F.sequence(x0, x1))
-    ys = F.sequence(F.floor((plat - h) / g), F.floor((plat + h) / g))
-    return (points
-            .withColumn("cy", F.explode(ys))
+    y0, y1 = F.floor((plat - h) / g), F.floor((plat + h) / g)
+    width = F.when(full, F.lit(n).cast("long")).otherwise(x1 - x0 + 1)
+    return (points.withColumn("_y0", y0).withColumn("_y1", y1)
+            .withColumn("_x0", x0).withColumn("_x1", x1).withColumn("_full", full)
+            .withColumn("_ncells", (y1 - y0 + 1) * width))
+
+
+def _explode_cells(pts: DataFrame, n: int) -> DataFrame:
+    xs = F.when(F.col("_full"), F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))) \
+        .otherwise(F.sequence(F.col("_x0"), F.col("_x1")))
+    return (pts.withColumn("cy", F.explode(F.sequence(F.col("_y0"), F.col("_y1"))))
             .withColumn("_xr", F.explode(xs))
             .withColumn("cx", F.pmod(F.col("_xr"), F.lit(n)))
             .drop("_xr"))
 
 
+# Points whose box spans more cells than this (near a pole, or a radius far
+# larger than the cells) join whole latitude bands instead of enumerating
+# every cell, which keeps the fan-out per point bounded.
+MAX_COVER_CELLS = 1024
+
+
 def radius_join(points: DataFrame, places: DataFrame, radius, *,
                 point_keys: Sequence[str],
                 point_lat: str = "lat", point_lon: str = "lon",
@@ -120,18 +133,26 @@ def radius_join(points: DataFrame, places: DataFrame, radius, *,
     # Place columns are renamed apart from the point columns so the join
     # condition and the output never depend on column lineage.
     pls = pls.select(*[F.col(c).alias(f"_pl_{c}") for c in pls.columns])
-    keys = ["cy", "cx"]
+    salt_keys = []
     if salt > 1:
         pts = pts.withColumn("_salt", F.pmod(F.xxhash64(*point_keys), F.lit(salt)))
         pls = pls.withColumn("_pl__salt", F.explode(F.sequence(F.lit(0).cast("long"),
                                                                F.lit(salt - 1).cast("long"))))
-        keys.append("_salt")
-    cond = [F.col(k) == F.col(f"_pl_{k}") for k in keys]
-    cond += [F.col(a) == F.col(f"_pl_{b}") for a, b in extra_keys]
-    joined = pts.join(pls, cond, "inner")
+        salt_keys = ["_salt"]
+    wide = F.col("_ncells") > MAX_COVER_CELLS
+    narrow = _explode_cells(pts.filter(~wide), n)
+    bands = pts.filter(wide).withColumn("cy", F.explode(F.sequence(F.col("_y0"), F.col("_y1"))))
+    extra = [F.col(a) == F.col(f"_pl_{b}") for a, b in extra_keys]
+
+    def join(side, keys):
+        return side.join(pls, [F.col(k) == F.col(f"_pl_{k}") for k in keys] + extra, "inner")
+
+    joined = join(narrow, ["cy", "cx"] + salt_keys).unionByName(join(bands, ["cy"] + salt_keys),
+                                                                   allowMissingColumns=True)
     dist = haversine_km(F.col(point_lat), F.col(point_lon), F.col("_pl_place_lat"), F.col("_pl_place_lon"))
+    internal = {"cy", "cx", "_salt"}
     place_out = [F.col(f"_pl_{c}").alias(c) for c in places_columns(pls)
-                 if c not in keys and c not in points.columns]
+                 if c not in internal and c not in points.columns]
     return (joined.select(*[F.col(c) for c in points.columns], *place_out,
                           dist.alias("distance_km"))
             .filter(F.col("distance_km") <= r))
