@@ -17,8 +17,13 @@ DEFAULT_LANGUAGE = "ko"
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id; logged retries repeat whole rows."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request_id.
+
+    Logged retries repeat whole rows, so a whole-row ``distinct`` (a hash
+    aggregate with partial aggregation) removes them; it is cheaper than
+    keeping the first row per id, which plans a sort-based aggregate.
+    """
+    return requests.distinct()
 
 
 def normalize_language(c="language"):

@@ -17,6 +17,7 @@ from carepulse.functions.geo import valid_point
 from carepulse.functions.hours import is_open
 from carepulse.operators.probes import normalize_probes, routed_probes
 from carepulse.operators.spatial import radius_join
+from carepulse.session import materialize
 
 CLINIC_RADIUS_KM = 3.0
 ER_RADIUS_KM = 10.0
@@ -65,21 +66,27 @@ def clinic_search(requests: DataFrame, facilities: DataFrame,
 
 def clinic_answers(probes: DataFrame, facilities: DataFrame,
                    radius_km: float = CLINIC_RADIUS_KM) -> DataFrame:
-    """Answers for already-normalized clinic probes (used by batch and stream)."""
+    """Answers for already-normalized clinic probes (used by batch and stream).
+
+    Only ids, positions and codes go through the radius join and the
+    ranking; names, addresses, phones and hours are joined by id at the end.
+    """
     point_keys = ["lat", "lng", "department"]
     points = probes.select(*point_keys).distinct()
-    places = department_places(facilities).select(
-        "hpid", "code", "lat", "lon", "name", "name_en", "addr", "addr_en", "tel", "hours")
+    places = department_places(facilities).select("hpid", "code", "lat", "lon")
     ranked = _point_ranked(points, places, radius_km, point_keys,
                            extra_keys=[("department", "code")])
+    attrs = facilities.select("hpid", F.col("name").alias("_name"), "name_en", "addr", "addr_en", "tel",
+                              F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), "hours")
     return (probes.select("request_id", "lat", "lng", "department", "language", "at")
             .join(ranked, point_keys, "inner")
+            .join(attrs, "hpid", "inner")
             .select(
                 "request_id", "hpid", F.col("rank").cast("int").alias("rank"),
-                localized("language", F.col("name"), F.col("name_en")).alias("name"),
+                localized("language", F.col("_name"), F.col("name_en")).alias("name"),
                 localized("language", F.col("addr"), F.col("addr_en")).alias("address"),
                 "language", "tel",
-                F.col("place_lat").alias("lat"), F.col("place_lon").alias("lon"),
+                F.col("_lat").alias("lat"), F.col("_lon").alias("lon"),
                 "distance_km",
                 is_open("hours", "at").alias("is_open"),
                 "hours"))
@@ -91,17 +98,19 @@ def emergency_room_search(requests: DataFrame, facilities: DataFrame,
     probes = routed_probes(requests, "emergency")
     point_keys = ["lat", "lng"]
     points = probes.select(*point_keys).distinct()
-    places = emergency_rooms(facilities).select("hpid", "lat", "lon", "name", "name_en",
-                                                "addr", "addr_en")
-    ranked = _point_ranked(points, places, radius_km, point_keys)
+    ers = emergency_rooms(facilities)
+    ranked = _point_ranked(points, ers.select("hpid", "lat", "lon"), radius_km, point_keys)
+    attrs = ers.select("hpid", F.col("name").alias("_name"), "name_en", "addr", "addr_en",
+                       F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
     return (probes.select("request_id", "lat", "lng", "language")
             .join(ranked, point_keys, "inner")
+            .join(attrs, "hpid", "inner")
             .select(
                 "request_id", "hpid", F.col("rank").cast("int").alias("rank"),
-                localized("language", F.col("name"), F.col("name_en")).alias("name"),
+                localized("language", F.col("_name"), F.col("name_en")).alias("name"),
                 localized("language", F.col("addr"), F.col("addr_en")).alias("address"),
                 "language",
-                F.col("place_lat").alias("lat"), F.col("place_lon").alias("lon"),
+                F.col("_lat").alias("lat"), F.col("_lon").alias("lon"),
                 "distance_km"))
 
 
@@ -201,9 +210,11 @@ def nearest_facilities(requests: DataFrame, facilities: DataFrame, k: int = 10,
     places = emergency_rooms(facilities) if er_only else facilities
     point_keys = ["lat", "lng"]
     points = probes.select(*point_keys).distinct()
-    ranked = _point_ranked(points, places.select("hpid", "lat", "lon", "name", "er_tel"),
+    ranked = _point_ranked(points, places.select("hpid", "lat", "lon"),
                            max_km, point_keys).filter(F.col("rank") <= k)
+    attrs = places.select("hpid", "name", "er_tel")
     return (probes.select("request_id", *point_keys).join(ranked, point_keys, "inner")
+            .join(attrs, "hpid", "inner")
             .select("request_id", "hpid", F.col("rank").cast("int").alias("rank"),
                     "name", "er_tel", "distance_km"))
 
@@ -221,19 +232,24 @@ def nearest_place(points: DataFrame, places: DataFrame, point_keys, first_radius
     place lies within a radius is settled there, and only unsettled points
     go on to the next, wider step.  Every step is an ordinary radius join,
     so no step pairs all points with all places unless nothing is near.
+    Each step's settled and unsettled points are written to the work
+    folder, which keeps the plan of the next step small and makes a lost
+    executor replay one step, not the ladder.
     """
     found = None
-    remaining = points
+    remaining = materialize(points.select(*point_keys), "nearest_points")
     for radius in (first_radius_km,) + tuple(s for s in steps if s > first_radius_km):
         pairs = radius_join(remaining, places, radius, point_keys=point_keys,
                             point_lat="lat", point_lon="lng", cell_km=max(radius / 2, 1.0))
         key = F.struct(F.col("distance_km").alias("d"), F.col("hpid").alias("h"))
-        best = (pairs.groupBy(*point_keys)
-                .agg(F.min_by(F.struct("hpid", "distance_km"), key).alias("b"))
-                .select(*point_keys, F.col("b.hpid").alias("nearest_hpid"),
-                        F.col("b.distance_km").alias("nearest_km")))
+        best = materialize(
+            pairs.groupBy(*point_keys)
+            .agg(F.min_by(F.struct("hpid", "distance_km"), key).alias("b"))
+            .select(*point_keys, F.col("b.hpid").alias("nearest_hpid"),
+                    F.col("b.distance_km").alias("nearest_km")), "nearest_found")
         found = best if found is None else found.unionByName(best)
-        remaining = remaining.join(best.select(*point_keys), point_keys, "left_anti")
+        remaining = materialize(remaining.join(best.select(*point_keys), point_keys, "left_anti"),
+                                "nearest_points")
     return found
 
 
