@@ -28,19 +28,21 @@ def duplicate_audit(staged: DataFrame) -> DataFrame:
 
     A null code inside a list counts as one code of its own.
     """
-    ids = staged.groupBy("hpid").agg(F.count(F.lit(1)).alias("n")).agg(
-        F.count(F.lit(1)).alias("distinct_ids"), F.count_if(F.col("n") > 1).alias("duplicated_ids"),
-        F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"))
-    names = (staged.filter(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
-             .agg(F.count(F.lit(1)).alias("distinct_names"),
-                  F.count_if(F.col("n") > 1).alias("duplicated_names")))
-    codes = (staged.select(F.explode("departments").alias("code")).groupBy("code").count()
-             .agg(F.count(F.lit(1)).alias("distinct_departments")))
-    # Each side is a single-row aggregate; the cross join pairs three rows.
-    return (ids.crossJoin(names).crossJoin(codes)
-            .select(F.col("total_rows").cast("long"), F.col("distinct_ids").cast("long"),
-                    F.col("duplicated_ids").cast("long"), F.col("distinct_names").cast("long"),
-                    F.col("duplicated_names").cast("long"), F.col("distinct_departments").cast("long")))
+    per_id = staged.groupBy("hpid").agg(F.count(F.lit(1)).alias("n"))
+    per_name = staged.filter(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    codes = staged.select(F.explode("departments").alias("code")).groupBy("code").count()
+    # Each figure is a scalar subquery over a partial aggregate; the row is
+    # assembled from them without joining anything.
+    figures = {
+        "total_rows": staged.select(F.count(F.lit(1))).scalar(),
+        "distinct_ids": per_id.select(F.count(F.lit(1))).scalar(),
+        "duplicated_ids": per_id.select(F.count_if(F.col("n") > 1)).scalar(),
+        "distinct_names": per_name.select(F.count(F.lit(1))).scalar(),
+        "duplicated_names": per_name.select(F.count_if(F.col("n") > 1)).scalar(),
+        "distinct_departments": codes.select(F.count(F.lit(1))).scalar(),
+    }
+    return staged.sparkSession.range(1).select(
+        *[c.cast("long").alias(name) for name, c in figures.items()])
 
 
 def _top(df: DataFrame, list_name: str, value, n: int, order) -> DataFrame:

@@ -199,19 +199,46 @@ def ranked_request_pairs(requests: DataFrame, facilities: DataFrame,
             .select("request_id", "hpid", "distance_km", F.col("rank").cast("int").alias("rank")))
 
 
+def nearest_k(points: DataFrame, places: DataFrame, point_keys, k: int, max_km: float,
+              steps: tuple[float, ...] | None = None) -> DataFrame:
+    """The ``k`` nearest places within ``max_km`` of each point, ranked 1..k.
+
+    Radii widen through ``steps`` (a quarter, a half, then all of
+    ``max_km``).  A point is settled at a radius once it has ``k`` places
+    whose distance, rounded to 6 places, is strictly below the rounded
+    radius: every place outside the radius then ranks after them, so its
+    top ``k`` is final.  Dense areas settle at small radii, so the number of
+    candidate pairs follows the answer size instead of the search area.
+    Each step's output is written to the work folder.
+    """
+    steps = steps or (max_km / 4, max_km / 2, max_km)
+    remaining = materialize(points.select(*point_keys), "nearest_points")
+    settled_all = None
+    for i, radius in enumerate(steps):
+        last = i == len(steps) - 1
+        ranked = _point_ranked(remaining, places, radius, point_keys).filter(F.col("rank") <= k)
+        ranked = materialize(ranked, "nearest_ranked")
+        if last:
+            done = ranked
+        else:
+            full = (ranked.groupBy(*point_keys)
+                    .agg(F.count(F.lit(1)).alias("_n"), F.max(F.round("distance_km", 6)).alias("_far"))
+                    .filter((F.col("_n") == k) & (F.col("_far") < F.round(F.lit(radius), 6)))
+                    .select(*point_keys))
+            done = ranked.join(full, point_keys, "left_semi")
+            remaining = materialize(remaining.join(full, point_keys, "left_anti"), "nearest_points")
+        settled_all = done if settled_all is None else settled_all.unionByName(done)
+    return settled_all
+
+
 def nearest_facilities(requests: DataFrame, facilities: DataFrame, k: int = 10,
                        max_km: float = 5.0, er_only: bool = False) -> DataFrame:
-    """The ``k`` nearest facilities within ``max_km`` of every request point.
-
-    The per-point ``row_number() <= k`` filter plans as a window group limit,
-    so each point keeps at most ``k`` rows before the join back.
-    """
+    """The ``k`` nearest facilities within ``max_km`` of every request point."""
     probes = normalize_probes(requests).filter(valid_point("lat", "lng"))
     places = emergency_rooms(facilities) if er_only else facilities
     point_keys = ["lat", "lng"]
     points = probes.select(*point_keys).distinct()
-    ranked = _point_ranked(points, places.select("hpid", "lat", "lon"),
-                           max_km, point_keys).filter(F.col("rank") <= k)
+    ranked = nearest_k(points, places.select("hpid", "lat", "lon"), point_keys, k, max_km)
     attrs = places.select("hpid", "name", "er_tel")
     return (probes.select("request_id", *point_keys).join(ranked, point_keys, "inner")
             .join(attrs, "hpid", "inner")
