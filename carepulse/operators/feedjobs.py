@@ -74,3 +74,18 @@ def bed_records(items: DataFrame) -> DataFrame:
         reading_time("hvidate").alias("updated_at"),
         F.struct(*[F.col(c) for c in schemas.BED_COUNTERS]).alias("beds"),
         *[c for c in ("run_start", "fetched_at") if c in items.columns])
+
+
+def detail_lookup(pages: DataFrame, ids: DataFrame) -> DataFrame:
+    """Detail records (39 text fields) of landed detail pages for the requested ids.
+
+    ``ids`` holds an ``hpid`` column; matching is exact.  When several pages
+    hold the same id, the most recently fetched one is kept (``max_by`` per
+    id, a partial aggregate).
+    """
+    items = feed.explode_items(feed.page_status(pages, feed.DETAIL), feed.DETAIL)
+    latest = (items.groupBy("hpid")
+              .agg(F.max_by(F.struct(*schemas.DETAIL_FIELDS[1:]),
+                            F.struct("fetched_at", "page_id", "pos")).alias("d"))
+              .select("hpid", "d.*"))
+    return latest.join(ids.select("hpid").distinct(), "hpid", "left_semi")

@@ -85,3 +85,11 @@ DIRECTORY_ITEM_FIELDS = DIRECTORY_TEXT_FIELDS + DIRECTORY_NUMBER_FIELDS + ["rnum
 
 # Bed feed item fields.
 BED_TEXT_FIELDS = ["hpid", "dutyName", "dutyTel3", "hvidate", "rnum"]
+
+# Detail item fields (the 39-field detail layout, all text).
+DETAIL_FIELDS = (["hpid", "dgidIdName", "dutyAddr", "dutyEryn", "dutyHano", "dutyHayn", "dutyMapimg",
+                  "dutyName", "dutyTel1", "dutyTel3"]
+                 + [f"dutyTime{n}{e}" for n in range(1, 7) for e in ("s", "c")]
+                 + ["hpbdn", "hperyn", "hpgryn", "hpopyn", "hvec", "hvgc", "hvicc", "hvoc"]
+                 + [f"MKioskTy{n}" for n in range(7, 12)]
+                 + ["postCdn1", "postCdn2", "wgs84Lat", "wgs84Lon"])

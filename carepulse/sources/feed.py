@@ -40,9 +40,10 @@ STOP_ON_SHORT = {DIRECTORY: False, BEDS: True}
 ITEM_TEXT_FIELDS = {
     DIRECTORY: schemas.DIRECTORY_TEXT_FIELDS + ["rnum"],
     BEDS: schemas.BED_TEXT_FIELDS,
+    DETAIL: schemas.DETAIL_FIELDS,
 }
-ITEM_DOUBLE_FIELDS = {DIRECTORY: schemas.DIRECTORY_NUMBER_FIELDS, BEDS: []}
-ITEM_INT_FIELDS = {DIRECTORY: [], BEDS: schemas.BED_COUNTERS}
+ITEM_DOUBLE_FIELDS = {DIRECTORY: schemas.DIRECTORY_NUMBER_FIELDS, BEDS: [], DETAIL: []}
+ITEM_INT_FIELDS = {DIRECTORY: [], BEDS: schemas.BED_COUNTERS, DETAIL: []}
 
 _ENVELOPE_TEXT = ["$.response.header.resultCode", "$.response.header.resultMsg"]
 _BODY_INTS = ["$.numOfRows", "$.pageNo", "$.totalCount"]
