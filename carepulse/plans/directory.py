@@ -146,4 +146,5 @@ def paginate(spark: SparkSession, base: str) -> DataFrame:
 
 def facility_truncate(spark: SparkSession, base: str) -> DataFrame:
     """Publish an empty directory snapshot; bed status is not touched."""
-    return snapshots.write_snapshot(spark, directory.empty_directory(spark), "facilities")
+    stored = tables.facilities(spark, base)
+    return snapshots.write_snapshot(spark, directory.truncate(stored), "facilities")

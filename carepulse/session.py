@@ -14,9 +14,18 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # Adaptive execution re-plans joins from measured sizes (a side is
+    # broadcast only when its measured size is under
+    # spark.sql.autoBroadcastJoinThreshold), coalesces small shuffle
+    # partitions and splits skewed ones, e.g. the join of a hot search point
+    # back to its requests.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Runtime bloom filters shrink the large side of selective joins (bed
+    # status against rooms in range, detail pages against requested ids).
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
