@@ -47,6 +47,43 @@ def department_places(facilities: DataFrame) -> DataFrame:
             .filter(F.col("code").isNotNull()))
 
 
+# A search point asked for by more requests than this is "hot": its requests
+# are spread over HOT_BUCKETS tasks for the join back.  The hot set holds at
+# most (requests / HOT_POINT_REQUESTS) keys, which bounds what is broadcast.
+HOT_POINT_REQUESTS = 200_000
+HOT_BUCKETS = 32
+
+
+def search_points(probes: DataFrame, point_keys) -> DataFrame:
+    """Distinct search points with their request counts (partial aggregation)."""
+    return probes.groupBy(*point_keys).agg(F.count(F.lit(1)).alias("_requests"))
+
+
+def join_back(probes: DataFrame, ranked: DataFrame, points: DataFrame, point_keys,
+              threshold: int | None = None, buckets: int | None = None) -> DataFrame:
+    """Join per-point results back to the requests, splitting hot points.
+
+    Requests of a hot point are salted by request id into ``buckets`` and the
+    point's (few) result rows are replicated into every bucket, so no task
+    receives all requests of one point.  Other points use bucket 0.
+    """
+    threshold = HOT_POINT_REQUESTS if threshold is None else threshold
+    buckets = buckets or HOT_BUCKETS
+    hot = points.filter(F.col("_requests") > threshold).select(*point_keys, F.lit(True).alias("_hot"))
+    hot = F.broadcast(hot)
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    left = (probes.join(hot, point_keys, "left")
+            .withColumn("_b", F.when(is_hot, F.pmod(F.xxhash64("request_id"), F.lit(buckets)))
+                        .otherwise(F.lit(0).cast("long")))
+            .drop("_hot"))
+    right = (ranked.join(hot, point_keys, "left")
+             .withColumn("_b", F.explode(F.when(is_hot, F.sequence(F.lit(0).cast("long"),
+                                                                    F.lit(buckets - 1).cast("long")))
+                                         .otherwise(F.array(F.lit(0).cast("long")))))
+             .drop("_hot"))
+    return left.join(right, list(point_keys) + ["_b"], "inner").drop("_b")
+
+
 def _point_ranked(points: DataFrame, places: DataFrame, radius, point_keys, extra_keys=()):
     pairs = radius_join(points, places, radius, point_keys=point_keys,
                         point_lat="lat", point_lon="lng", extra_keys=extra_keys)
@@ -72,14 +109,14 @@ def clinic_answers(probes: DataFrame, facilities: DataFrame,
     ranking; names, addresses, phones and hours are joined by id at the end.
     """
     point_keys = ["lat", "lng", "department"]
-    points = probes.select(*point_keys).distinct()
+    points = search_points(probes, point_keys)
     places = department_places(facilities).select("hpid", "code", "lat", "lon")
-    ranked = _point_ranked(points, places, radius_km, point_keys,
+    ranked = _point_ranked(points.select(*point_keys), places, radius_km, point_keys,
                            extra_keys=[("department", "code")])
     attrs = facilities.select("hpid", F.col("name").alias("_name"), "name_en", "addr", "addr_en", "tel",
                               F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), "hours")
-    return (probes.select("request_id", "lat", "lng", "department", "language", "at")
-            .join(ranked, point_keys, "inner")
+    return (join_back(probes.select("request_id", "lat", "lng", "department", "language", "at"),
+                      ranked, points, point_keys)
             .join(attrs, "hpid", "inner")
             .select(
                 "request_id", "hpid", F.col("rank").cast("int").alias("rank"),
@@ -97,13 +134,13 @@ def emergency_room_search(requests: DataFrame, facilities: DataFrame,
     """Emergency rooms within ``radius_km`` of each emergency request, nearest first."""
     probes = routed_probes(requests, "emergency")
     point_keys = ["lat", "lng"]
-    points = probes.select(*point_keys).distinct()
+    points = search_points(probes, point_keys)
     ers = emergency_rooms(facilities)
-    ranked = _point_ranked(points, ers.select("hpid", "lat", "lon"), radius_km, point_keys)
+    ranked = _point_ranked(points.select(*point_keys), ers.select("hpid", "lat", "lon"), radius_km,
+                           point_keys)
     attrs = ers.select("hpid", F.col("name").alias("_name"), "name_en", "addr", "addr_en",
                        F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
-    return (probes.select("request_id", "lat", "lng", "language")
-            .join(ranked, point_keys, "inner")
+    return (join_back(probes.select("request_id", "lat", "lng", "language"), ranked, points, point_keys)
             .join(attrs, "hpid", "inner")
             .select(
                 "request_id", "hpid", F.col("rank").cast("int").alias("rank"),
@@ -121,13 +158,12 @@ def bed_candidates(probes: DataFrame, facilities: DataFrame, bed_status: DataFra
     and beds, and distance_km.  Ranking runs per distinct (point, radius).
     """
     point_keys = ["lat", "lng", "radius_km"]
-    points = probes.filter(F.col("radius_km").isNotNull()).select(*point_keys).distinct()
+    points = search_points(probes.filter(F.col("radius_km").isNotNull()), point_keys)
     ers = emergency_rooms(facilities).select("hpid", "lat", "lon")
     beds = bed_status.select("hpid", F.col("name").alias("bed_name"), "er_tel", "updated_at", "beds")
     places = ers.join(beds, "hpid", "inner")
-    ranked = _point_ranked(points, places, "radius_km", point_keys)
-    return (probes.select("request_id", *point_keys)
-            .join(ranked, point_keys, "inner")
+    ranked = _point_ranked(points.select(*point_keys), places, "radius_km", point_keys)
+    return (join_back(probes.select("request_id", *point_keys), ranked, points, point_keys)
             .select("request_id", "hpid", F.col("rank").cast("int").alias("rank"),
                     F.col("bed_name").alias("name"), "er_tel", "updated_at", "beds",
                     "distance_km"))
@@ -181,10 +217,10 @@ def request_pairs(requests: DataFrame, facilities: DataFrame,
     """Every (request, facility) pair within ``radius_km``, any route."""
     probes = normalize_probes(requests).filter(valid_point("lat", "lng"))
     point_keys = ["lat", "lng"]
-    points = probes.select(*point_keys).distinct()
-    pairs = radius_join(points, facilities.select("hpid", "lat", "lon"), radius_km,
+    points = search_points(probes, point_keys)
+    pairs = radius_join(points.select(*point_keys), facilities.select("hpid", "lat", "lon"), radius_km,
                         point_keys=point_keys, point_lat="lat", point_lon="lng")
-    return (probes.select("request_id", *point_keys).join(pairs, point_keys, "inner")
+    return (join_back(probes.select("request_id", *point_keys), pairs, points, point_keys)
             .select("request_id", "hpid", "distance_km"))
 
 
@@ -193,9 +229,10 @@ def ranked_request_pairs(requests: DataFrame, facilities: DataFrame,
     """:func:`request_pairs` with each request's results ranked by distance."""
     probes = normalize_probes(requests).filter(valid_point("lat", "lng"))
     point_keys = ["lat", "lng"]
-    points = probes.select(*point_keys).distinct()
-    ranked = _point_ranked(points, facilities.select("hpid", "lat", "lon"), radius_km, point_keys)
-    return (probes.select("request_id", *point_keys).join(ranked, point_keys, "inner")
+    points = search_points(probes, point_keys)
+    ranked = _point_ranked(points.select(*point_keys), facilities.select("hpid", "lat", "lon"), radius_km,
+                           point_keys)
+    return (join_back(probes.select("request_id", *point_keys), ranked, points, point_keys)
             .select("request_id", "hpid", "distance_km", F.col("rank").cast("int").alias("rank")))
 
 
@@ -237,10 +274,10 @@ def nearest_facilities(requests: DataFrame, facilities: DataFrame, k: int = 10,
     probes = normalize_probes(requests).filter(valid_point("lat", "lng"))
     places = emergency_rooms(facilities) if er_only else facilities
     point_keys = ["lat", "lng"]
-    points = probes.select(*point_keys).distinct()
-    ranked = nearest_k(points, places.select("hpid", "lat", "lon"), point_keys, k, max_km)
+    points = search_points(probes, point_keys)
+    ranked = nearest_k(points.select(*point_keys), places.select("hpid", "lat", "lon"), point_keys, k, max_km)
     attrs = places.select("hpid", "name", "er_tel")
-    return (probes.select("request_id", *point_keys).join(ranked, point_keys, "inner")
+    return (join_back(probes.select("request_id", *point_keys), ranked, points, point_keys)
             .join(attrs, "hpid", "inner")
             .select("request_id", "hpid", F.col("rank").cast("int").alias("rank"),
                     "name", "er_tel", "distance_km"))

@@ -114,3 +114,16 @@ def test_manual_save_last_edit_wins_and_codes_grow(spark):
     stored = fac.collect()[0].departments or []
     assert out.tel is None
     assert out.departments == stored + [c for c in ["D001", "D002"] if c not in stored]
+
+
+def test_hot_point_split_changes_nothing(spark, monkeypatch):
+    from carepulse.operators import search as ops
+    base = data_dir("odd")
+    req, fac, bed = (tables.search_requests(spark, base), tables.facilities(spark, base),
+                     tables.bed_status(spark, base))
+    plain = [spark_rows(ops.clinic_search(req, fac)), spark_rows(ops.emergency_bed_search(req, fac, bed))]
+    # Every point with more than one request counts as hot.
+    monkeypatch.setattr(ops, "HOT_POINT_REQUESTS", 1)
+    monkeypatch.setattr(ops, "HOT_BUCKETS", 3)
+    split = [spark_rows(ops.clinic_search(req, fac)), spark_rows(ops.emergency_bed_search(req, fac, bed))]
+    assert plain == split
