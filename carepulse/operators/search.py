@@ -335,9 +335,10 @@ def er_coverage_gaps(requests: DataFrame, facilities: DataFrame,
 
 def facility_detail(requests: DataFrame, facilities: DataFrame) -> DataFrame:
     """Full directory record per detail request, with the open flag at its time."""
-    probes = normalize_probes(requests.filter(F.col("route") == "detail"))
+    probes = normalize_probes(requests.filter(F.col("route") == "detail")).select("request_id", "hpid", "at")
     cols = [c for c in facilities.columns]
-    return (probes.select("request_id", "hpid", "at").join(facilities, "hpid", "inner")
+    # One facility may draw a large share of lookups: split it like a hot point.
+    return (join_back(probes, facilities, search_points(probes, ["hpid"]), ["hpid"])
             .select("request_id", *cols, is_open("hours", "at").alias("is_open")))
 
 
@@ -348,7 +349,7 @@ def pair_distances(requests: DataFrame, facilities: DataFrame) -> DataFrame:
             .select("request_id", "hpid", F.col("lat").alias("r_lat"), F.col("lng").alias("r_lng")))
     fac = facilities.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("hpid", "lat", "lon")
     from carepulse.functions.geo import haversine_km
-    return (reqs.join(fac, "hpid", "inner")
+    return (join_back(reqs, fac, search_points(reqs, ["hpid"]), ["hpid"])
             .select("request_id", "hpid", haversine_km("r_lat", "r_lng", "lat", "lon").alias("distance_km")))
 
 
