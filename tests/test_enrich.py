@@ -31,3 +31,65 @@ def test_romanize():
     assert romanize("서울 병원") == "Seoul Byeongwon"
     assert romanize("A-1 한의원") == "A-1 Hanuiwon"
     assert romanize(None) is None
+
+
+def test_batch_responses_one_reply_per_prompt(spark):
+    from carepulse.plans import enrich as plans
+    from tests.conftest import data_dir
+    rows = plans.batch_responses(spark, data_dir("sf0.001")).collect()
+    keys = [(r.kind, r.request_id) for r in rows]
+    assert len(keys) == len(set(keys)) and rows
+    for r in rows:
+        fn = enrich.offline_recommend_responder if r.kind == "recommend" else enrich.offline_chat_responder
+        assert r.response == fn([r.prompt])[0]
+
+
+def test_chatbot_answers_equal_cleaned_replies(spark):
+    import json
+    import re
+    from carepulse.operators import replies
+    from carepulse.plans import enrich as plans
+    from carepulse.sources import tables
+    from tests.conftest import data_dir
+    base = data_dir("odd")
+    got = {r.request_id: r.answer for r in plans.chatbot_answers(spark, base).collect()}
+    prompts = replies.chat_prompts(tables.chat_requests(spark, base)).collect()
+    assert set(got) == {p.request_id for p in prompts}
+    for p in prompts:
+        text = json.loads(enrich.offline_chat_responder([p.prompt])[0])["candidates"][0]["content"]["parts"][0]["text"]
+        text = re.sub(r"[*#`\-]", "", text).replace("\\n", " ").replace("\n", " ")
+        text = re.sub(r"[ \t\n\x0b\f\r]{2,}", " ", text).strip("".join(chr(i) for i in range(33)))
+        assert got[p.request_id] == text
+
+
+def test_model_recommendation_agrees_with_the_formula(spark):
+    from carepulse.plans import enrich as plans
+    from carepulse.plans import search as search_plans
+    from tests.conftest import data_dir
+    base = data_dir("odd")
+    by_model = {r.request_id: r for r in plans.emergency_recommendation_by_model(spark, base).collect()}
+    formula = {r.request_id: r.hpid for r in search_plans.emergency_recommendation(spark, base).collect()}
+    assert formula
+    for rid, hpid in formula.items():
+        assert by_model[rid].hpid == hpid and by_model[rid].is_candidate
+    for rid, r in by_model.items():
+        if rid not in formula:
+            assert r.hpid == "" and r.candidate_count == 0
+
+
+def test_translate_facility_names_round_trip(spark):
+    from pyspark.sql import functions as F
+    from carepulse.plans import enrich as plans
+    from carepulse.sources import tables
+    from tests.conftest import data_dir
+    base = data_dir("sf0.001")
+    rows = plans.translate_facility_names(spark, base).collect()
+    fac = tables.facilities(spark, base)
+    missing = {r.hpid for r in fac.filter(F.col("name_en").isNull() | F.col("addr_en").isNull()).collect()}
+    assert missing <= {r.hpid for r in rows if r.origin == "directory"}
+    for r in rows:
+        for src, en, ok in ((r.name, r.name_en, r.name_translated), (r.addr, r.addr_en, r.addr_translated)):
+            if src is None or not src.strip():
+                assert en == src and not ok
+            else:
+                assert en == romanize(src) and ok
