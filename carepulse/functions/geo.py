@@ -35,3 +35,19 @@ def valid_point(lat, lon) -> Column:
 
 def round6(c) -> Column:
     return F.round(_col(c), 6)
+
+
+def micro_km(distance) -> Column:
+    """``round(distance, 6)`` scaled to an integer count of millionths, cheaply.
+
+    Spark rounds doubles through decimal arithmetic, which dominates the cost
+    of ranking millions of pairs.  Away from a rounding half the product
+    ``distance * 1e6`` rounds the same way (its floating error is far below
+    the 1e-3 guard band for any distance on Earth), so only values near a half
+    take the exact decimal path.  Equal keys mean equal 6-place distances.
+    """
+    d = _col(distance)
+    x = d * 1e6
+    frac = x - F.floor(x)
+    near_half = F.abs(frac - 0.5) < 1e-3
+    return F.when(near_half, F.rint(F.round(d, 6) * 1e6)).otherwise(F.floor(x + 0.5)).cast("long")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepulse.functions.geo import valid_point
+from carepulse.functions.geo import micro_km, valid_point
 from carepulse.functions.hours import is_open
 from carepulse.operators.probes import normalize_probes, routed_probes
 from carepulse.operators.spatial import radius_join
@@ -31,7 +31,7 @@ def localized(language, ko, en):
 
 def rank_by_distance(pairs: DataFrame, group_keys, place_key: str = "hpid") -> DataFrame:
     """1-based rank within each group by distance (6 places), then place id."""
-    w = Window.partitionBy(*group_keys).orderBy(F.round("distance_km", 6), F.col(place_key))
+    w = Window.partitionBy(*group_keys).orderBy(micro_km("distance_km"), F.col(place_key))
     return pairs.withColumn("rank", F.row_number().over(w))
 
 
@@ -189,7 +189,7 @@ def recommend_emergency_room(candidates: DataFrame, probes: DataFrame) -> DataFr
               .withColumn("score", F.col("free_beds") / (1.0 + F.col("distance_km"))))
     # min_by over a lexicographic key is a hash aggregate with partial
     # aggregation, so a request with many candidates never sorts in one task.
-    key = F.struct((-F.col("score")).alias("s"), F.round("distance_km", 6).alias("d"),
+    key = F.struct((-F.col("score")).alias("s"), micro_km("distance_km").alias("d"),
                    F.col("hpid").alias("h"))
     best = (scored.groupBy("request_id")
             .agg(F.min_by(F.struct("hpid", "distance_km", "free_beds", "score"), key).alias("b"))
@@ -240,7 +240,7 @@ def nearest_k(points: DataFrame, places: DataFrame, point_keys, k: int, max_km:
               steps: tuple[float, ...] | None = None) -> DataFrame:
     """The ``k`` nearest places within ``max_km`` of each point, ranked 1..k.
 
-    Radii widen through ``steps`` (a quarter, a half, then all of
+    Radii widen through ``steps`` (half, then all of
     ``max_km``).  A point is settled at a radius once it has ``k`` places
     whose distance, rounded to 6 places, is strictly below the rounded
     radius: every place outside the radius then ranks after them, so its
@@ -248,7 +248,7 @@ def nearest_k(points: DataFrame, places: DataFrame, point_keys, k: int, max_km:
     candidate pairs follows the answer size instead of the search area.
     Each step's output is written to the work folder.
     """
-    steps = steps or (max_km / 4, max_km / 2, max_km)
+    steps = steps or (max_km / 2, max_km)
     remaining = materialize(points.select(*point_keys), "nearest_points")
     settled_all = None
     for i, radius in enumerate(steps):
@@ -259,8 +259,8 @@ def nearest_k(points: DataFrame, places: DataFrame, point_keys, k: int, max_km:
             done = ranked
         else:
             full = (ranked.groupBy(*point_keys)
-                    .agg(F.count(F.lit(1)).alias("_n"), F.max(F.round("distance_km", 6)).alias("_far"))
-                    .filter((F.col("_n") == k) & (F.col("_far") < F.round(F.lit(radius), 6)))
+                    .agg(F.count(F.lit(1)).alias("_n"), F.max(micro_km("distance_km")).alias("_far"))
+                    .filter((F.col("_n") == k) & (F.col("_far") < micro_km(F.lit(radius))))
                     .select(*point_keys))
             done = ranked.join(full, point_keys, "left_semi")
             remaining = materialize(remaining.join(full, point_keys, "left_anti"), "nearest_points")

@@ -145,3 +145,15 @@ def test_reading_time(spark):
              ("2026-03-05 08:10:00", None), ("2026030508150", None), (None, None)]
     df = spark.createDataFrame([(c,) for c, _ in cases], "h string")
     assert [r[0] for r in df.select(reading_time("h")).collect()] == [w for _, w in cases]
+
+
+def test_micro_km_equals_six_place_rounding(spark):
+    import random
+    from carepulse.functions.geo import micro_km
+    rng = random.Random(7)
+    values = [rng.uniform(0, 20040) for _ in range(20000)] + [rng.uniform(0, 5) for _ in range(20000)]
+    # Values sitting on or next to a rounding half of the sixth decimal.
+    values += [k / 1e6 + 5e-7 for k in range(0, 5000, 7)] + [1.2345675, 0.0000005, 2.5, 3.0000015]
+    df = spark.createDataFrame([(v,) for v in values], "d double")
+    bad = df.filter(micro_km("d") != F.rint(F.round("d", 6) * 1e6).cast("long")).count()
+    assert bad == 0
