@@ -152,10 +152,6 @@ def paginate(df: DataFrame, order_by: str, page_no: int = 3, size: int = 1000) -
             .withColumn("total_count", total))
 
 
-def empty_directory(spark) -> DataFrame:
-    return spark.createDataFrame([], schemas.FACILITIES)
-
-
 def truncate(facilities: DataFrame) -> DataFrame:
     """An empty directory with the stored table's columns (planned without a scan)."""
     return facilities.where(F.lit(False)).select(*schemas.FACILITY_COLUMNS)
