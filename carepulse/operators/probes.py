@@ -36,21 +36,37 @@ def parse_local_time(raw="at_raw"):
     return F.when(raw.rlike(ISO_LOCAL), raw.try_cast("timestamp_ntz"))
 
 
-def normalize_probes(requests: DataFrame) -> DataFrame:
-    """Fill request defaults.
+PROBE_COLUMNS = ["request_id", "received_at", "route", "origin", "lat", "lng", "department",
+                 "language", "at", "radius_km", "hpid"]
+
+
+def normalize_probes(requests: DataFrame, columns=None) -> DataFrame:
+    """Fill request defaults, one row per request id.
 
     language becomes ``ko`` when null or empty (other values are kept as
     sent); ``at`` is the parsed local time, or the time the request was
     received when the text is missing or not a strict ISO local date-time.
-    """
-    return (distinct_requests(requests)
-            .withColumn("language", normalize_language("language"))
-            .withColumn("at", F.coalesce(parse_local_time("at_raw"), F.col("received_at")))
-            .select("request_id", "received_at", "route", "origin", "lat", "lng", "department",
-                    "language", "at", "radius_km", "hpid"))
 
-
-def routed_probes(requests: DataFrame, route: str) -> DataFrame:
+    ``columns`` names the output columns a job needs (all by default).  Only
+    their source columns are read and de-duplicated: retries are whole-row
+    copies, so distinct projected rows that include ``request_id`` are still
+    one row per request, and the scan reads no column the job does not use.
+    """
+    out = list(columns) if columns else PROBE_COLUMNS
+    need = {"request_id"} | {c for c in out if c != "at"}
+    if "at" in out:
+        need |= {"at_raw", "received_at"}
+    df = distinct_requests(requests.select(*[c for c in requests.columns if c in need]))
+    if "language" in out:
+        df = df.withColumn("language", normalize_language("language"))
+    if "at" in out:
+        df = df.withColumn("at", F.coalesce(parse_local_time("at_raw"), F.col("received_at")))
+    return df.select(*out)
+
+
+def routed_probes(requests: DataFrame, route: str, columns=None) -> DataFrame:
     """Normalized requests of one route whose point is usable."""
-    return (normalize_probes(requests.filter(F.col("route") == route))
-            .filter(valid_point("lat", "lng")))
+    cols = list(columns) if columns else PROBE_COLUMNS
+    extra = [c for c in ("lat", "lng") if c not in cols]
+    probes = normalize_probes(requests.filter(F.col("route") == route), cols + extra)
+    return probes.filter(valid_point("lat", "lng")).select(*cols)

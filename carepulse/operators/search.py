@@ -22,6 +22,9 @@ from carepulse.session import materialize
 CLINIC_RADIUS_KM = 3.0
 ER_RADIUS_KM = 10.0
 
+CLINIC_PROBE_COLUMNS = ["request_id", "lat", "lng", "department", "language", "at"]
+RECOMMEND_PROBE_COLUMNS = ["request_id", "lat", "lng", "radius_km", "language"]
+
 
 def localized(language, ko, en):
     """English text for language exactly 'en' (falling back to Korean)."""
@@ -97,7 +100,7 @@ def clinic_search(requests: DataFrame, facilities: DataFrame,
     Closed facilities are kept and flagged with ``is_open`` at the request's
     local time; name and address follow the request language.
     """
-    probes = routed_probes(requests, "clinic").filter(F.col("department").isNotNull())
+    probes = routed_probes(requests, "clinic", CLINIC_PROBE_COLUMNS).filter(F.col("department").isNotNull())
     return clinic_answers(probes, facilities, radius_km)
 
 
@@ -132,7 +135,7 @@ def clinic_answers(probes: DataFrame, facilities: DataFrame,
 def emergency_room_search(requests: DataFrame, facilities: DataFrame,
                           radius_km: float = ER_RADIUS_KM) -> DataFrame:
     """Emergency rooms within ``radius_km`` of each emergency request, nearest first."""
-    probes = routed_probes(requests, "emergency")
+    probes = routed_probes(requests, "emergency", ["request_id", "lat", "lng", "language"])
     point_keys = ["lat", "lng"]
     points = search_points(probes, point_keys)
     ers = emergency_rooms(facilities)
@@ -172,7 +175,8 @@ def bed_candidates(probes: DataFrame, facilities: DataFrame, bed_status: DataFra
 def emergency_bed_search(requests: DataFrame, facilities: DataFrame,
                          bed_status: DataFrame) -> DataFrame:
     """ERs with a bed-status row within each bed request's radius, nearest first."""
-    return bed_candidates(routed_probes(requests, "beds"), facilities, bed_status)
+    return bed_candidates(routed_probes(requests, "beds", ["request_id", "lat", "lng", "radius_km"]),
+                          facilities, bed_status)
 
 
 def recommend_emergency_room(candidates: DataFrame, probes: DataFrame) -> DataFrame:
@@ -208,14 +212,14 @@ def recommend_emergency_room(candidates: DataFrame, probes: DataFrame) -> DataFr
 def emergency_recommendation(requests: DataFrame, facilities: DataFrame,
                              bed_status: DataFrame) -> DataFrame:
     """Pick one ER per recommendation request from its bed-search candidates."""
-    probes = routed_probes(requests, "recommend")
+    probes = routed_probes(requests, "recommend", RECOMMEND_PROBE_COLUMNS)
     return recommend_emergency_room(bed_candidates(probes, facilities, bed_status), probes)
 
 
 def request_pairs(requests: DataFrame, facilities: DataFrame,
                   radius_km: float = CLINIC_RADIUS_KM) -> DataFrame:
     """Every (request, facility) pair within ``radius_km``, any route."""
-    probes = normalize_probes(requests).filter(valid_point("lat", "lng"))
+    probes = normalize_probes(requests, ["request_id", "lat", "lng"]).filter(valid_point("lat", "lng"))
     point_keys = ["lat", "lng"]
     points = search_points(probes, point_keys)
     pairs = radius_join(points.select(*point_keys), facilities.select("hpid", "lat", "lon"), radius_km,
@@ -227,7 +231,7 @@ def request_pairs(requests: DataFrame, facilities: DataFrame,
 def ranked_request_pairs(requests: DataFrame, facilities: DataFrame,
                          radius_km: float = CLINIC_RADIUS_KM) -> DataFrame:
     """:func:`request_pairs` with each request's results ranked by distance."""
-    probes = normalize_probes(requests).filter(valid_point("lat", "lng"))
+    probes = normalize_probes(requests, ["request_id", "lat", "lng"]).filter(valid_point("lat", "lng"))
     point_keys = ["lat", "lng"]
     points = search_points(probes, point_keys)
     ranked = _point_ranked(points.select(*point_keys), facilities.select("hpid", "lat", "lon"), radius_km,
@@ -271,7 +275,7 @@ def nearest_k(points: DataFrame, places: DataFrame, point_keys, k: int, max_km:
 def nearest_facilities(requests: DataFrame, facilities: DataFrame, k: int = 10,
                        max_km: float = 5.0, er_only: bool = False) -> DataFrame:
     """The ``k`` nearest facilities within ``max_km`` of every request point."""
-    probes = normalize_probes(requests).filter(valid_point("lat", "lng"))
+    probes = normalize_probes(requests, ["request_id", "lat", "lng"]).filter(valid_point("lat", "lng"))
     places = emergency_rooms(facilities) if er_only else facilities
     point_keys = ["lat", "lng"]
     points = search_points(probes, point_keys)
@@ -320,7 +324,7 @@ def nearest_place(points: DataFrame, places: DataFrame, point_keys, first_radius
 def er_coverage_gaps(requests: DataFrame, facilities: DataFrame,
                      radius_km: float = ER_RADIUS_KM) -> DataFrame:
     """Emergency requests with no ER within ``radius_km``, with the nearest ER anywhere."""
-    probes = routed_probes(requests, "emergency")
+    probes = routed_probes(requests, "emergency", ["request_id", "origin", "lat", "lng"])
     point_keys = ["lat", "lng"]
     ers = emergency_rooms(facilities).select("hpid", "lat", "lon")
     points = probes.select(*point_keys).distinct()
@@ -335,7 +339,7 @@ def er_coverage_gaps(requests: DataFrame, facilities: DataFrame,
 
 def facility_detail(requests: DataFrame, facilities: DataFrame) -> DataFrame:
     """Full directory record per detail request, with the open flag at its time."""
-    probes = normalize_probes(requests.filter(F.col("route") == "detail")).select("request_id", "hpid", "at")
+    probes = normalize_probes(requests.filter(F.col("route") == "detail"), ["request_id", "hpid", "at"])
     cols = [c for c in facilities.columns]
     # One facility may draw a large share of lookups: split it like a hot point.
     return (join_back(probes, facilities, search_points(probes, ["hpid"]), ["hpid"])
