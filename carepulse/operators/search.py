@@ -63,10 +63,11 @@ def search_points(probes: DataFrame, point_keys) -> DataFrame:
 
 
 def join_back(probes: DataFrame, ranked: DataFrame, points: DataFrame, point_keys,
-              threshold: int | None = None, buckets: int | None = None) -> DataFrame:
+              threshold: int | None = None, buckets: int | None = None,
+              salt_cols=("request_id",)) -> DataFrame:
     """Join per-point results back to the requests, splitting hot points.
 
-    Requests of a hot point are salted by request id into ``buckets`` and the
+    Requests of a hot point are salted by ``salt_cols`` into ``buckets`` and the
     point's (few) result rows are replicated into every bucket, so no task
     receives all requests of one point.  Other points use bucket 0.
     """
@@ -76,7 +77,7 @@ def join_back(probes: DataFrame, ranked: DataFrame, points: DataFrame, point_key
     hot = F.broadcast(hot)
     is_hot = F.coalesce(F.col("_hot"), F.lit(False))
     left = (probes.join(hot, point_keys, "left")
-            .withColumn("_b", F.when(is_hot, F.pmod(F.xxhash64("request_id"), F.lit(buckets)))
+            .withColumn("_b", F.when(is_hot, F.pmod(F.xxhash64(*salt_cols), F.lit(buckets)))
                         .otherwise(F.lit(0).cast("long")))
             .drop("_hot"))
     right = (ranked.join(hot, point_keys, "left")

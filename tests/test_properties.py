@@ -127,3 +127,15 @@ def test_hot_point_split_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(ops, "HOT_BUCKETS", 3)
     split = [spark_rows(ops.clinic_search(req, fac)), spark_rows(ops.emergency_bed_search(req, fac, bed))]
     assert plain == split
+
+
+def test_hot_id_split_keeps_ingest_labels(spark, monkeypatch):
+    from carepulse.operators import search as ops
+    base = data_dir("odd")
+    fac, pages = tables.facilities(spark, base), tables.feed_pages(spark, base)
+    sweep = ingest.prepare_sweep(pages, checkpoint=False)
+    plain = spark_rows(ingest.classify_items(fac, sweep.items).drop("ord"))
+    # Every id or (id, code) on more than one item counts as hot.
+    monkeypatch.setattr(ops, "HOT_POINT_REQUESTS", 1)
+    monkeypatch.setattr(ops, "HOT_BUCKETS", 3)
+    assert spark_rows(ingest.classify_items(fac, sweep.items).drop("ord")) == plain
