@@ -118,12 +118,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
               .groupBy("folded").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
               .filter("group_size > 1")
               .select(F.sha2("folded", 256).alias("text_sha256"), "keep_id", "group_size"))
+    # Rows are numbered before the join, while they are dealt by text and id and not by text alone.
     same_id = Window.partitionBy("text_sha256", "doc_id").orderBy(*ROW_KEY)
-    found = rows.join(groups, "text_sha256", "left")
+    found = rows.withColumn("copy", F.row_number().over(same_id)).join(groups, "text_sha256", "left")
     keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return (found.select("doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
-                         "text_sha256", *ROW_KEY)
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.row_number().over(same_id) == 1))
+                         "text_sha256", "copy", *ROW_KEY)
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1))
             .select("doc_id", "keep_id", "group_size", "kept", "text_sha256", *ROW_KEY))
 
 
