@@ -34,8 +34,10 @@ RECORD_END = b"\r\n\r\n"
 
 def train_dictionary(pages: DataFrame) -> bytes:
     """A dictionary from at most DICTIONARY_PAGES pages, drawn by a hash; empty if they are too few."""
-    rows = (pages.filter("html != ''").select("page_id", F.substring("html", 1, SAMPLE_CHARS).alias("html"))
-            .orderBy(F.xxhash64("page_id"), "html").limit(DICTIONARY_PAGES).collect())
+    drawn = (pages.filter("html != ''").select("page_id").distinct()
+             .orderBy(F.xxhash64("page_id"), "page_id").limit(DICTIONARY_PAGES))
+    rows = (pages.select("page_id", F.substring("html", 1, SAMPLE_CHARS).alias("html")).join(F.broadcast(drawn), "page_id")
+            .filter("html != ''").groupBy("page_id").agg(F.min("html").alias("html")).orderBy("page_id").collect())
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [r.html.encode() for r in rows]).as_bytes()
     except zstandard.ZstdError:
