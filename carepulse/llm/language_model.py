@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.llm.tables import read_corpus
@@ -206,7 +206,12 @@ def count_vocabulary(training: DataFrame) -> DataFrame:
 
 def _vocabulary(counts: DataFrame) -> Vocabulary:
     sizes = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    frequent = counts.orderBy((F.col("word") != END), F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
+    # The lowest count at which the words with that count or more still fit.
+    by_count = Window.orderBy(F.desc("n"))
+    least = (counts.groupBy("n").agg(F.count("*").alias("same")).withColumn("fit", F.sum("same").over(by_count))
+             .filter(F.col("fit") <= FREQUENT_WORDS).agg(F.min("n")).first()[0])
+    kept = (F.col("word") == END) | (F.col("n") >= (least or 2**62))
+    frequent = sorted(counts.filter(kept).select("word", "n").collect(), key=lambda r: (r.word != END, -r.n, r.word))
     totals = counts.groupBy("class").agg(F.sum(F.col("n") + 1).alias("total")).collect()
     return Vocabulary([(r.word, r.n) for r in frequent], {r["class"]: r.total for r in totals}, sizes.tokens, sizes.words)
 
