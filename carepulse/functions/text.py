@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Characters up to U+0020 count as white space at the ends of a string,
 # matching the usual JVM ``String.trim`` rule (Spark's ``trim`` only strips
 # spaces).
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Hangul syllables block, U+AC00 to U+D7A3.
 HANGUL_SYLLABLE = "[\uac00-\ud7a3]"

@@ -156,3 +156,12 @@ def test_micro_km_equals_six_place_rounding(spark):
     df = spark.createDataFrame([(v,) for v in values], "d double")
     bad = df.filter(micro_km("d") != F.rint(F.round("d", 6) * 1e6).cast("long")).count()
     assert bad == 0
+
+
+def test_line_break_after_text_is_no_end_of_text(spark):
+    from carepulse.functions.hours import hhmm_seconds
+    from carepulse.functions.text import edge_trim
+    row = spark.createDataFrame([("0900\n", "a \u2028")], "t string, s string").select(
+        hhmm_seconds(F.col("t")).alias("t"), edge_trim("s").alias("s")).first()
+    assert row.t is None
+    assert row.s == "a \u2028"
