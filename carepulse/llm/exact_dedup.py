@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepulse.llm.tables import ROW_KEY, keep_rows, read_corpus, with_row_key
+from carepulse.llm.tables import ROW_KEY, as_files, keep_rows, read_corpus, with_row_key
 from carepulse.llm.words import LOWER
 from carepulse.session import materialize
 
@@ -130,6 +130,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row of every group of equal texts, with all columns of ``docs``."""
+    docs = as_files(docs)
     return keep_rows(docs, exact_duplicates(docs).filter("kept"))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.llm.components import connected_components
-from carepulse.llm.tables import ROW_KEY, keep_rows, read_corpus, with_row_key
+from carepulse.llm.tables import ROW_KEY, as_files, keep_rows, read_corpus, with_row_key
 from carepulse.llm.words import mix, text_chunks, word_hashes, word_starts
 from carepulse.session import materialize
 
@@ -210,6 +210,7 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     Documents without words are linked with nothing.  Null ids never name a
     group that has another id.
     """
+    docs = as_files(docs)
     signatures = signature_table(docs, width)
     labels = similarity_links(docs, signatures, width)
     rows = (signatures.drop("tokens").join(labels, "set_id", "left")

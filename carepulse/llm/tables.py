@@ -16,23 +16,27 @@ def read_corpus(spark: SparkSession, base: str, name: str = "documents") -> Data
     return spark.read.parquet(table_path(base, name))
 
 
+def as_files(df: DataFrame) -> DataFrame:
+    """``df`` itself if it scans files, else a copy written to the shared work folder."""
+    try:
+        df.select("_metadata.row_index")
+        return df
+    except AnalysisException:
+        return materialize(df, "rows")
+
+
 def with_row_key(df: DataFrame, *columns) -> DataFrame:
     """``columns`` of ``df`` plus the file and position of every row.
 
     The pair names a row even where ids are null or repeated, and stays the
-    same when the files are read again.  A frame that isn't a plain file scan
-    is first written to the shared work folder.
+    same when the files are read again.
     """
-    key = [F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_index")]
-    try:
-        return df.select(*columns, *key)
-    except AnalysisException:
-        stored = materialize(df, "rows")
-        return stored.select(*columns, *key)
+    return as_files(df).select(*columns, F.col("_metadata.file_path").alias("row_file"),
+                               F.col("_metadata.row_index").alias("row_index"))
 
 
 def keep_rows(df: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``df`` (a file scan) that ``keys`` names, once for each time it names them."""
+    """The rows of ``df`` (see :func:`as_files`) that ``keys`` names, once for each time it names them."""
     named = keys.select(F.col("row_file").alias("_keep_file"), F.col("row_index").alias("_keep_index"))
     return (df.withColumns({"_row_file": F.col("_metadata.file_path"), "_row_index": F.col("_metadata.row_index")})
             .join(named, (F.col("_row_file") == F.col("_keep_file")) & (F.col("_row_index") == F.col("_keep_index")))
