@@ -171,7 +171,7 @@ def codec_for(spec_text: str) -> Codec:
     return Codec(spec_text)
 
 
-def text_parts(column: pa.Array, limit: int = 8 << 20) -> Iterator[tuple[int, list[str]]]:
+def text_parts(column: pa.Array, limit: int = 2 << 20) -> Iterator[tuple[int, list[str]]]:
     """(first row, texts) of parts of about ``limit`` characters; null counts as empty."""
     held, size, first = [], 0, 0
     for i in range(0, len(column), 64):
@@ -185,6 +185,16 @@ def text_parts(column: pa.Array, limit: int = 8 << 20) -> Iterator[tuple[int, li
         yield first, held
 
 
+def _token_rows(batches: Iterator[pa.RecordBatch], codec: Codec) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """(document ids, row offsets, token ids of all rows) of parts of the batches."""
+    for batch in batches:
+        for first, texts in text_parts(batch.column("text")):
+            lists = codec.encode_batch(texts)
+            ends = np.cumsum([0, *map(len, lists)])
+            yield (batch.column("doc_id").slice(first, len(texts)), ends,
+                   np.fromiter(chain.from_iterable(lists), np.int32, ends[-1]))
+
+
 def encoded_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of the whole text.
 
@@ -194,19 +204,33 @@ def encoded_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     spec = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = codec_for(spec.value)
-        for batch in batches:
-            for first, texts in text_parts(batch.column("text")):
-                lists = codec.encode_batch(texts)
-                ends = np.cumsum([0, *map(len, lists)])
-                ids = pa.array(np.fromiter(chain.from_iterable(lists), np.int32, ends[-1]))
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column("doc_id").slice(first, len(texts)),
-                    "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)})
+        for doc_ids, ends, ids in _token_rows(batches, codec_for(spec.value)):
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": doc_ids, "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))})
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
 
+def packed_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """``doc_id`` and ``ids`` as :func:`encoded_documents`, packed as 16-bit little-endian integers.
+
+    This is the layout of flat token files.  Vocabularies of more than 65,536
+    tokens are an error.
+    """
+    spec = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = codec_for(spec.value)
+        if max(codec.token_bytes) >= 1 << 16:
+            raise ValueError("the vocabulary has ids of more than 16 bits")
+        for doc_ids, ends, ids in _token_rows(batches, codec):
+            packed = pa.Array.from_buffers(pa.binary(), len(doc_ids), [
+                None, pa.py_buffer((2 * ends).astype(np.int32)), pa.py_buffer(ids.astype("<u2"))])
+            yield pa.RecordBatch.from_pydict({"doc_id": doc_ids, "ids": packed})
+
+    return docs.select("doc_id", "text").mapInArrow(pack, "doc_id long, ids binary")
+
+
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Encode every text, decode the ids again, and digest both.
 
