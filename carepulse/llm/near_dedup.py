@@ -167,6 +167,26 @@ def _branches(nodes: DataFrame, tokens: DataFrame, small_node: int) -> DataFrame
     return large.select("set_id", F.explode(F.array(*[child(b) for b in range(BRANCHES)])).alias("node"))
 
 
+def _merged_labels(labels: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``set_id`` and ``label`` after each group has joined the smallest group that a new link leads to.
+
+    Sets of one label are always connected.  Longer chains may keep several
+    labels, which costs later comparisons but loses no link.
+    """
+    if labels is not None:
+        for end in "ab":
+            known = labels.select(F.col("set_id").alias(end), F.col("label").alias("known"))
+            links = links.join(known, end, "left").withColumn(end, F.coalesce("known", end)).drop("known")
+    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    into = both.groupBy("a").agg(F.min("b").alias("into")).filter("into < a")
+    roots = into.select(F.col("a").alias("set_id"), F.col("into").alias("label"))
+    if labels is None:
+        return roots
+    moved = (labels.join(into.withColumnRenamed("a", "label"), "label", "left")
+             .select("set_id", F.coalesce("into", "label").alias("label")))
+    return moved.union(roots.join(labels, "set_id", "left_anti"))
+
+
 def similarity_links(docs: DataFrame, signatures: DataFrame, width: int) -> DataFrame:
     """``set_id`` and ``label``: the component of every shingle set that has a link.
 
@@ -187,12 +207,12 @@ def similarity_links(docs: DataFrame, signatures: DataFrame, width: int) -> Data
             left, right = (sets.select(F.col("set_id").alias(c), F.col("shingles").alias(f"{c}_shingles")) for c in "ab")
             found = materialize(pairs.join(left, "a").join(right, "b").mapInArrow(_confirmed, "a long, b long"), "links")
             links.append(found)
-            labels = materialize(connected_components(reduce(DataFrame.union, links)), "labels")
+            labels = materialize(_merged_labels(labels, found), "labels")
         members = materialize(_branches(_open_nodes(nodes.select("set_id", "node"), labels), tokens, small_node), "members")
         small_node *= SMALL_NODE_GROWTH
-    if labels is None:
+    if not links:
         return docs.sparkSession.createDataFrame([], "set_id long, label long")
-    return labels
+    return connected_components(reduce(DataFrame.union, links))
 
 
 def signature_table(docs: DataFrame, width: int) -> DataFrame:
