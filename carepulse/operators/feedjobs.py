@@ -27,7 +27,7 @@ def page_cutoff(pages: DataFrame) -> DataFrame:
     """Usable pages of every directory and bed run, with their item counts."""
     out = []
     for kind in (feed.DIRECTORY, feed.BEDS):
-        st = feed.usable_status(feed.page_status(pages, kind), kind).filter("usable")
+        st = feed.usable_status(feed.page_status(pages, kind).drop("_items"), kind).filter("usable")
         out.append(st.select("page_id", "feed", "run_id", "qd", "page_no", "n_items"))
     return out[0].unionByName(out[1])
 
@@ -36,7 +36,7 @@ def feed_run_report(pages: DataFrame) -> DataFrame:
     """Per run: pages landed, failed, empty, usable, usable items and the stop page."""
     out = []
     for kind in (feed.DIRECTORY, feed.BEDS):
-        st = feed.usable_status(feed.page_status(pages, kind), kind)
+        st = feed.usable_status(feed.page_status(pages, kind).drop("_items"), kind)
         out.append(st.groupBy("run_id").agg(
             F.max("feed").alias("feed"), F.max("qd").alias("qd"),
             F.min("fetched_at").alias("first_fetched_at"),

@@ -105,6 +105,16 @@ def clinic_search(requests: DataFrame, facilities: DataFrame,
     return clinic_answers(probes, facilities, radius_km)
 
 
+def clinic_demand_gaps(requests: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Clinic searches per department, weekday and hour that found no clinic or only closed ones."""
+    probes = routed_probes(requests, "clinic", CLINIC_PROBE_COLUMNS).filter(F.col("department").isNotNull())
+    found = clinic_answers(probes, facilities).groupBy("request_id").agg(F.max("is_open").alias("any_open"))
+    return (probes.join(found, "request_id", "left")
+            .groupBy("department", (F.weekday("at") + 1).alias("weekday"), F.hour("at").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n_requests"), F.count_if(F.col("any_open").isNull()).alias("n_none_near"),
+                 F.count_if(~F.col("any_open")).alias("n_all_closed")))
+
+
 def clinic_answers(probes: DataFrame, facilities: DataFrame,
                    radius_km: float = CLINIC_RADIUS_KM) -> DataFrame:
     """Answers for already-normalized clinic probes (used by batch and stream).

@@ -76,6 +76,22 @@ def clinic_search(spark: SparkSession, base: str) -> DataFrame:
     return search.clinic_search(tables.search_requests(spark, base), tables.facilities(spark, base))
 
 
+CLINIC_DEMAND_GAPS_SQL = f"""
+WITH {_PROBES_SQL},
+found AS (SELECT request_id, bool_or(is_open) AS any_open FROM ({CLINIC_SEARCH_SQL}) GROUP BY request_id)
+SELECT department, CAST(isodow(req_at) AS INTEGER) AS weekday, CAST(hour(req_at) AS INTEGER) AS hour,
+       count(*) AS n_requests, count(*) FILTER (WHERE any_open IS NULL) AS n_none_near,
+       count(*) FILTER (WHERE NOT any_open) AS n_all_closed
+FROM valid LEFT JOIN found USING (request_id)
+WHERE route = 'clinic' AND department IS NOT NULL GROUP BY ALL
+"""
+
+
+def clinic_demand_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Where and when clinic searches find no clinic or only closed ones."""
+    return search.clinic_demand_gaps(tables.search_requests(spark, base), tables.facilities(spark, base))
+
+
 def _valid_sql(route: str) -> str:
     return f"(SELECT * FROM valid WHERE route = '{route}')"
 

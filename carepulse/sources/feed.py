@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepulse import schemas
+from carepulse.session import materialize
 
 DIRECTORY = "directory"
 BEDS = "beds"
@@ -148,22 +149,14 @@ def parse_pages(pages: DataFrame, kind: str) -> DataFrame:
             .drop("_body", "_iv", "_it", "_v"))
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Round-robin pages over the cluster when the scan yields few partitions.
+def page_status(pages: DataFrame, kind: str) -> DataFrame:
+    """One row per page of ``kind`` with failed/empty flags and item count.
 
-    A landed feed file is often a single row group, which would parse in one
-    task; parsing costs far more than moving the page text once.
+    A landed file is often one row group, which a single task would parse;
+    parsing costs far more than dealing the page texts out by id once.
     """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
-def page_status(pages: DataFrame, kind: str) -> DataFrame:
-    """One row per page of ``kind`` with failed/empty flags and item count."""
-    parsed = parse_pages(spread(pages.filter(F.col("feed") == kind)), kind)
-    return parsed.withColumn("empty", ~F.col("failed") & (F.col("n_items") == 0))
+    parsed = parse_pages(pages.filter(F.col("feed") == kind).repartition("page_id"), kind)
+    return parsed.withColumn("empty", ~F.col("failed") & (F.col("n_items") == 0)).drop("raw")
 
 
 def run_bounds(status: DataFrame, kind: str) -> DataFrame:
@@ -187,8 +180,10 @@ def usable_status(status: DataFrame, kind: str) -> DataFrame:
 
     A page is usable when no failed or empty page of its run has a page
     number at or below its own and, for beds, no earlier page of the run
-    holds fewer items than a full page.
+    holds fewer items than a full page.  The page status is stored first, so
+    the run bounds and everything after them read parsed pages.
     """
+    status = materialize(status, "pages")
     bounds = run_bounds(status, kind)
     usable = ((F.col("stop_page").isNull() | (F.col("page_no") < F.col("stop_page")))
               & (F.col("short_page").isNull() | (F.col("page_no") <= F.col("short_page"))))
@@ -204,8 +199,12 @@ def _text(item: Column, f: str) -> Column:
 
 
 def explode_items(status: DataFrame, kind: str) -> DataFrame:
-    """Item rows (``pos`` 1-based) of parsed pages with typed fields."""
-    rows = status.select("*", F.posexplode("_items").alias("_pos", "_item"))
+    """Item rows (``pos`` 1-based) of parsed pages with typed fields.
+
+    For the inner form of ``posexplode`` Spark adds a filter on the item list
+    below it, which parses every page again; the outer form has none.
+    """
+    rows = status.select("*", F.posexplode_outer("_items").alias("_pos", "_item")).filter("_pos IS NOT NULL")
     item = F.col("_item")
     cols = [(F.col("_pos") + 1).cast("int").alias("pos")]
     for f in ITEM_TEXT_FIELDS[kind]:

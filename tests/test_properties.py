@@ -133,7 +133,7 @@ def test_hot_id_split_keeps_ingest_labels(spark, monkeypatch):
     from carepulse.operators import search as ops
     base = data_dir("odd")
     fac, pages = tables.facilities(spark, base), tables.feed_pages(spark, base)
-    sweep = ingest.prepare_sweep(pages, checkpoint=False)
+    sweep = ingest.prepare_sweep(pages)
     plain = spark_rows(ingest.classify_items(fac, sweep.items).drop("ord"))
     # Every id or (id, code) on more than one item counts as hot.
     monkeypatch.setattr(ops, "HOT_POINT_REQUESTS", 1)
