@@ -1,6 +1,10 @@
 """Physical plans: no nested loops in searches, pushdown, Python only where calls happen."""
 
-from carepulse.plans import directory, search
+import re
+
+import pytest
+
+from carepulse.plans import beds, directory, feed, ingest, search
 from tests.conftest import data_dir
 
 
@@ -21,3 +25,18 @@ def test_emergency_flag_is_pushed_to_the_scan(spark):
     p = _plan(directory.emergency_filter(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(er_flag), EqualTo(er_flag,1)]" in p
     assert "ReadSchema: struct<hpid:string,name:string,er_flag:string,er_tel:string,lat:double,lon:double>" in p
+
+
+def _parse_calls(df) -> int:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return len(re.findall(r"parseJson|parse_json", plan, re.IGNORECASE))
+
+
+@pytest.mark.parametrize("job", [feed.feed_items, feed.clean_feed_strings, feed.feed_detail_lookup, beds.bed_records])
+def test_feed_pages_are_parsed_in_one_place(spark, job):
+    assert _parse_calls(job(spark, data_dir("sf0.001"))) == 1
+
+
+@pytest.mark.parametrize("job", [feed.feed_page_cutoff, feed.feed_run_report, beds.bed_quarantine, ingest.ingest_classify])
+def test_jobs_on_runs_read_stored_pages(spark, job):
+    assert _parse_calls(job(spark, data_dir("sf0.001"))) == 0
