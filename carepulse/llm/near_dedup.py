@@ -2,14 +2,15 @@
 
 A document is the set of its word shingles.  Independent trees branch the
 documents by selected minwise tokens: documents that share the chosen token go
-to the same node.  Small nodes are compared exhaustively.  In a large node
-every document is compared with one member, and the node branches again by
-further tokens until its documents are linked or the nodes are small.  Nodes
-hold fewer documents the deeper they are, so what counts as small grows with the
-depth, and a few levels are enough.  All candidates are confirmed on the full shingle sets before they count as links.
+to the same node, and large nodes branch again by further tokens.  The nodes
+at the ends are compared exhaustively, within one task each: first on the minwise tokens,
+then, where these agree often enough, on the full shingle sets.  A node that is
+still large is compared in parts that share one member; what these links do not
+connect branches again.
 
 Two documents of similarity s share a node of one tree with probability s, so
-``TREES`` trees find a pair of similarity 0.8 with probability 1 - 0.2^12.
+``TREES`` trees find a pair of similarity 0.8 with probability 1 - 0.2^12, or
+more than 0.9999 where all its nodes are branched once.
 """
 
 from __future__ import annotations
@@ -32,10 +33,12 @@ PIPELINE_SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
 HASHES = 64
 TREES = 12
-SMALL_NODE = 32
-SMALL_NODE_GROWTH = 4
-BRANCHES = 2
-BRANCH_TOKENS = 3
+BRANCHED_ABOVE = 256
+SMALL_NODE = 1024
+MEMBER_SHINGLES = 1 << 16
+BRANCHES = 3
+BRANCH_TOKENS = 4
+PAIRS_AT_ONCE = 1 << 16
 # Four standard deviations below the threshold for a similarity estimated from HASHES tokens.
 LEAST_SHARED = int(HASHES * (0.8 - 4 * (0.8 * 0.2 / HASHES) ** 0.5))
 
@@ -105,86 +108,128 @@ def _set_rows(width: int):
     return sets_of
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose full sets reach the threshold."""
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables that hold every row of their blocks, from batches sorted by ``block``."""
+    held = None
     for batch in batches:
-        keep = []
-        for a, b in zip(batch.column("a_shingles"), batch.column("b_shingles"), strict=True):
-            x, y = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            merged = np.sort(np.concatenate([x, y]), kind="stable")
-            shared = int(np.count_nonzero(merged[1:] == merged[:-1]))
-            keep.append(100 * shared >= THRESHOLD_PERCENT * (len(x) + len(y) - shared))
-        yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in ("a", "b")}).filter(pa.array(keep, pa.bool_()))
+        if batch.num_rows:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            blocks = rows["block"].to_numpy()
+            last = int(np.searchsorted(blocks, blocks[-1]))
+            if last:
+                yield rows.slice(0, last).combine_chunks()
+            held = rows.slice(last)
+    if held is not None:
+        yield held.combine_chunks()
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members of each block whose minwise tokens agree with another member's often enough.
+
+    A pair that an earlier tree compares already, in a node that was not
+    branched, is left to that tree.
+    """
+    trees = np.arange(TREES)
+    for rows in _whole_blocks(batches):
+        n = rows.num_rows
+        block, label, size, tree = (rows[c].to_numpy() for c in ("block", "label", "n_shingles", "tree"))
+        tokens = rows["tokens"].combine_chunks().flatten().to_numpy().reshape(n, HASHES)
+        compared = ((rows["branched"].to_numpy()[:, None] >> trees) & 1 == 0) & (trees < tree[:, None])
+        later = np.searchsorted(block, block, "right") - np.arange(n) - 1
+        before = np.r_[0, np.cumsum(later)]
+        alike = np.zeros(n, bool)
+        first = 0
+        while first < n:
+            end = max(first + 1, int(np.searchsorted(before, before[first] + PAIRS_AT_ONCE, "right")) - 1)
+            i = np.repeat(np.arange(first, end), later[first:end])
+            j = i + 1 + np.arange(len(i)) - (before[i] - before[first])
+            fits = (label[i] != label[j]) & (100 * np.minimum(size[i], size[j]) >= THRESHOLD_PERCENT * np.maximum(size[i], size[j]))
+            i, j = i[fits], j[fits]
+            same = tokens[i] == tokens[j]
+            near = (np.count_nonzero(same, axis=1) >= LEAST_SHARED) & ~(same[:, :TREES] & compared[i]).any(axis=1)
+            alike[i[near]] = alike[j[near]] = True
+            first = end
+        yield from rows.select(["block", "set_id", "label"]).filter(pa.array(alike)).to_batches()
+
+
+def block_links(labels: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Positions of linked sets, enough to connect all that links of this block connect.
+
+    Sets of one label count as connected already.  Every other pair is compared
+    on its full sets.
+    """
+    sizes = np.array([len(s) for s in sets])
+    starts = np.r_[0, np.cumsum(sizes)]
+    values, ids = np.unique(np.concatenate(sets), return_inverse=True)
+    group, links = labels.copy(), []
+    for i in range(len(sets) - 1):
+        if (group[i + 1:] == group[i]).all():
+            continue
+        present = np.zeros(len(values), np.int64)
+        present[ids[starts[i]:starts[i + 1]]] = 1
+        shared = np.add.reduceat(present[ids[starts[i + 1]:]], starts[i + 1:-1] - starts[i + 1])
+        linked = 100 * shared >= THRESHOLD_PERCENT * (sizes[i] + sizes[i + 1:] - shared)
+        for j in np.flatnonzero(linked) + i + 1:
+            if group[j] != group[i]:
+                links.append((i, int(j)))
+                group[group == group[j]] = group[i]
+    return links
 
 
-def _alike(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` whose minwise tokens agree often enough for the threshold."""
-    left, right = (tokens.select(F.col("set_id").alias(c), F.col("tokens").alias(f"{c}_tokens")) for c in "ab")
-    shared = F.aggregate(F.zip_with("a_tokens", "b_tokens", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
-    return pairs.join(left, "a").join(right, "b").filter(shared >= LEAST_SHARED).select("a", "b")
+def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _whole_blocks(batches):
+        block, ids, labels = (rows[c].to_numpy() for c in ("block", "set_id", "label"))
+        bounds = np.r_[np.flatnonzero(np.r_[True, block[1:] != block[:-1]]), len(block)]
+        for first, end in zip(bounds[:-1], bounds[1:], strict=True):
+            sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in rows["shingles"].slice(first, end - first)]
+            links = np.array(block_links(labels[first:end], sets), np.int64).reshape(-1, 2) + first
+            yield pa.RecordBatch.from_pydict({"a": pa.array(ids[links[:, 0]]), "b": pa.array(ids[links[:, 1]])})
+
+
+def _in_blocks(rows: DataFrame, compare, schema: str) -> DataFrame:
+    return rows.repartition("block").sortWithinPartitions("block", "set_id").mapInArrow(compare, schema)
 
 
 def _node(tree, *tokens):
     return F.xxhash64(tree, *tokens)
 
 
-def _open_nodes(members: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Members of nodes that hold unlinked documents, with the node's size, head and the head's label."""
-    if labels is None:
-        named = members.withColumn("label", F.col("set_id"))
-    else:
-        named = members.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-    nodes = (named.groupBy("node").agg(F.count("*").alias("size"), F.min("set_id").alias("head"),
-                                       F.min("label").alias("low"), F.max("label").alias("high"))
-             .filter("low != high").drop("low", "high"))
-    if labels is None:
-        nodes = nodes.withColumn("head_label", F.col("head"))
-    else:
-        nodes = (nodes.join(labels.select(F.col("set_id").alias("head"), F.col("label").alias("head_label")), "head", "left")
-                 .withColumn("head_label", F.coalesce("head_label", "head")))
-    return named.join(nodes, "node")
-
-
-def _candidates(nodes: DataFrame, small_node: int) -> DataFrame:
-    """Unlinked pairs: all pairs of small nodes, and each member with the head of a large one."""
-    small = nodes.filter(F.col("size") <= small_node).select("node", "set_id", "label")
-    other = small.select("node", F.col("set_id").alias("other"), F.col("label").alias("other_label"))
-    every = (small.join(other, "node").filter("set_id < other AND label != other_label")
-             .select(F.col("set_id").alias("a"), F.col("other").alias("b")))
-    star = (nodes.filter((F.col("size") > small_node) & (F.col("head_label") != F.col("label")))
-            .select(F.col("head").alias("a"), F.col("set_id").alias("b")))
-    return every.union(star).distinct()
-
-
-def _branches(nodes: DataFrame, tokens: DataFrame, small_node: int) -> DataFrame:
-    """Members of the child nodes of all large nodes."""
-    def child(branch: int):
-        picks = [F.element_at("tokens", (F.pmod(F.xxhash64("node", F.lit(branch), F.lit(k)), F.lit(HASHES)) + 1).cast("int"))
-                 for k in range(BRANCH_TOKENS)]
-        return _node(F.col("node"), F.lit(branch), *picks)
-
-    large = nodes.filter(F.col("size") > small_node).select("node", "set_id").join(tokens, "set_id")
-    return large.select("set_id", F.explode(F.array(*[child(b) for b in range(BRANCHES)])).alias("node"))
-
-
-def _merged_labels(labels: DataFrame | None, links: DataFrame) -> DataFrame:
-    """``set_id`` and ``label`` after each group has joined the smallest group that a new link leads to.
-
-    Sets of one label are always connected.  Longer chains may keep several
-    labels, which costs later comparisons but loses no link.
+def _size():
+    """Members of a node; very long documents count for several."""
+    return F.greatest(F.count("*"), F.ceil(F.sum("n_shingles") / MEMBER_SHINGLES)).alias("size")
+
+
+def _leaves(members: DataFrame, tokens: DataFrame, limit: int, first_pass: bool) -> DataFrame:
+    """Members of small nodes, and of the child nodes that take the place of large ones.
+
+    ``branched`` has a bit for every tree whose root node of this document was large.
     """
-    if labels is not None:
-        for end in "ab":
-            known = labels.select(F.col("set_id").alias(end), F.col("label").alias("known"))
-            links = links.join(known, end, "left").withColumn(end, F.coalesce("known", end)).drop("known")
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    into = both.groupBy("a").agg(F.min("b").alias("into")).filter("into < a")
-    roots = into.select(F.col("a").alias("set_id"), F.col("into").alias("label"))
-    if labels is None:
-        return roots
-    moved = (labels.join(into.withColumnRenamed("a", "label"), "label", "left")
-             .select("set_id", F.coalesce("into", "label").alias("label")))
-    return moved.union(roots.join(labels, "set_id", "left_anti"))
+    sizes = members.groupBy("node").agg(_size(), F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
+    large = F.col("size") > limit
+    bit = F.when(large, F.pow(F.lit(2), "tree").cast("int")).otherwise(0) if first_pass else F.lit(2**TREES - 1)
+    by_set = (members.join(sizes.select("node", "size"), "node").groupBy("set_id", "label")
+              .agg(F.bit_or(bit).alias("branched"), F.collect_list(F.struct("tree", "node", large.alias("large"))).alias("nodes"))
+              .join(tokens, "set_id"))
+
+    def child(node, branch: int):
+        picks = [F.get("tokens", F.pmod(F.xxhash64(node, F.lit(branch), F.lit(k)), F.lit(HASHES)).cast("int")) for k in range(BRANCH_TOKENS)]
+        return _node(node, F.lit(branch), *picks)
+
+    rows = by_set.select("set_id", "label", "n_shingles", "branched", "tokens", F.explode("nodes").alias("at"))
+    nodes = F.when(F.col("at.large"), F.array(*[child(F.col("at.node"), b) for b in range(BRANCHES)])).otherwise(F.array("at.node"))
+    return rows.select("set_id", "label", "n_shingles", "branched", "tokens", "at.tree", F.explode(nodes).alias("node"))
+
+
+def _split(leaves: DataFrame, large: DataFrame) -> DataFrame:
+    """``leaves`` with a ``block``: the node, or one of a large node's parts, each of which also gets the node's head."""
+    part = F.pmod(F.xxhash64("set_id"), F.col("parts"))
+    named = leaves.join(large, "node", "left")
+    heads = (leaves.join(large, "node").filter("set_id = head")
+             .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).filter(F.col("part") != part))
+    return (named.withColumn("block", F.when(F.col("parts").isNull(), F.col("node")).otherwise(F.xxhash64("node", part)))
+            .drop("parts", "head")
+            .unionByName(heads.withColumn("block", F.xxhash64("node", "part")).drop("parts", "head", "part")))
 
 
 def similarity_links(docs: DataFrame, signatures: DataFrame, width: int) -> DataFrame:
@@ -193,26 +238,29 @@ def similarity_links(docs: DataFrame, signatures: DataFrame, width: int) -> Data
     ``signatures`` is the stored table of :func:`signature_table`.
     """
     # Equal sets have equal tokens, so any row of a set stands for it.
-    tokens = materialize(signatures.filter("set_id IS NOT NULL").select("set_id", "tokens").distinct(), "tokens")
-    trees = [_node(F.lit(t), F.element_at("tokens", t + 1)) for t in range(TREES)]
-    members = tokens.select("set_id", F.explode(F.array(*trees)).alias("node"))
-    links, labels, small_node = [], None, SMALL_NODE
-    while not members.isEmpty():
-        nodes = materialize(_open_nodes(members, labels), "nodes")
-        pairs = materialize(_alike(_candidates(nodes, small_node), tokens), "pairs")
-        if not pairs.isEmpty():
-            wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-            rows = signatures.join(wanted, "set_id").groupBy("set_id").agg(F.min(F.struct(*ROW_KEY)).alias("row")).select("row.*")
-            sets = materialize(keep_rows(docs, rows).select("text").mapInArrow(_set_rows(width), "set_id long, shingles binary"), "sets")
-            left, right = (sets.select(F.col("set_id").alias(c), F.col("shingles").alias(f"{c}_shingles")) for c in "ab")
-            found = materialize(pairs.join(left, "a").join(right, "b").mapInArrow(_confirmed, "a long, b long"), "links")
-            links.append(found)
-            labels = materialize(_merged_labels(labels, found), "labels")
-        members = materialize(_branches(_open_nodes(nodes.select("set_id", "node"), labels), tokens, small_node), "members")
-        small_node *= SMALL_NODE_GROWTH
-    if not links:
-        return docs.sparkSession.createDataFrame([], "set_id long, label long")
-    return connected_components(reduce(DataFrame.union, links))
+    tokens = materialize(signatures.filter("set_id IS NOT NULL").select("set_id", "n_shingles", "tokens").distinct(), "tokens")
+    trees = [F.struct(F.lit(t).alias("tree"), _node(F.lit(t), F.get("tokens", F.lit(t))).alias("node")) for t in range(TREES)]
+    members = tokens.select("set_id", F.col("set_id").alias("label"), "n_shingles", F.inline(F.array(*trees)))
+    links, growth = [], 1
+    while True:
+        limit = SMALL_NODE * growth
+        leaves = materialize(_leaves(members, tokens, BRANCHED_ABOVE * growth, not links), "leaves")
+        large = materialize(leaves.groupBy("node").agg(_size(), F.min("set_id").alias("head")).filter(F.col("size") > limit)
+                            .select("node", "head", F.ceil(F.col("size") / limit).alias("parts")), "large")
+        done = large.isEmpty()
+        blocks = leaves.withColumn("block", F.col("node")) if done else _split(leaves, large)
+        alike = materialize(_in_blocks(blocks.select("block", "set_id", "label", "n_shingles", "tree", "branched", "tokens"),
+                                       _alike, "block long, set_id long, label long"), "alike")
+        rows = (signatures.join(alike.select("set_id").distinct(), "set_id")
+                .groupBy("set_id").agg(F.min(F.struct(*ROW_KEY)).alias("row")).select("row.*"))
+        sets = materialize(keep_rows(docs, rows).select("text").mapInArrow(_set_rows(width), "set_id long, shingles binary"), "sets")
+        links.append(materialize(_in_blocks(alike.join(sets, "set_id"), _confirmed, "a long, b long"), "links"))
+        labels = connected_components(reduce(DataFrame.union, links))
+        if done:
+            return labels
+        members = (leaves.drop("label", "tokens", "branched").join(large.select("node"), "node").join(labels, "set_id", "left")
+                   .withColumn("label", F.coalesce("label", "set_id")))
+        growth *= 2
 
 
 def signature_table(docs: DataFrame, width: int) -> DataFrame:

@@ -79,6 +79,33 @@ def test_near_duplicates_equal_brute_force(docs, none, rows):
     assert near_dedup.near_duplicates(none).count() == 0
 
 
+def test_large_nodes_keep_all_links(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BRANCHED_ABOVE", 2)
+    monkeypatch.setattr(near_dedup, "SMALL_NODE", 3)
+    base = made_text(90, 100).split()
+    texts = [" ".join(["start", *base[:k], f"changed{k}", *base[k + 1:]]) for k in range(0, 100, 4)]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate([*texts, made_text(91, 100), made_text(92, 100)])], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert found == {k: 0 for k in range(25)} | {25: 25, 26: 26}
+
+
+def test_block_links_connect_what_brute_force_connects():
+    r = np.random.default_rng(5)
+    for _ in range(50):
+        core = r.integers(0, 2**40, 20).astype(np.uint64)
+        sets = [np.unique(np.r_[core[r.random(20) < 0.93], r.integers(0, 2**40, r.integers(1, 4)).astype(np.uint64)]) for _ in range(8)]
+        labels = np.array([0, 0, *range(2, 8)])
+        def grouped(links, labels=labels):
+            group = labels.copy()
+            for a, b in links:
+                group[group == group[b]] = group[a]
+            return [list(group).index(g) for g in group]
+        linked = [(a, b) for a, b in itertools.combinations(range(8), 2)
+                  if 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))]
+        found = near_dedup.block_links(labels, sets)
+        assert set(found) <= set(linked) and grouped(found) == grouped(linked)
+
+
 def test_connected_components(spark):
     links = [(i, i + 1) for i in range(1, 9)] + [(20, 30), (30, 25), (40, 40)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
