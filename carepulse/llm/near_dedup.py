@@ -284,7 +284,8 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     rows = (signatures.drop("tokens").join(labels, "set_id", "left")
             .withColumn("label", F.coalesce("label", "set_id")))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *ROW_KEY)).alias("first")
-    groups = rows.filter("label IS NOT NULL").groupBy("label").agg(first).select("label", "first")
+    # Stored, so that the join below deals its rows out anew and can split a large group.
+    groups = materialize(rows.filter("label IS NOT NULL").groupBy("label").agg(first).select("label", "first"), "groups")
     alone = F.col("first").isNull()
     component = F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id"))
     same_row = (F.col("row_file") == F.col("first.row_file")) & (F.col("row_index") == F.col("first.row_index"))
