@@ -185,6 +185,19 @@ def test_quality_keeps_clean_text(spark, docs):
     assert np.allclose(np.exp2(quality.smoothed(counts).reshape(-1, quality.SYMBOLS)).sum(1), 1, atol=1e-3)
 
 
+def test_quality_keeps_clean_text_of_rare_languages(spark):
+    # Made-up words and junk; only three documents of the second language are trusted.
+    words = ["järvi", "kyynel", "hyökyä", "pöytä", "syksy", "väylä", "yö", "äyräs"]
+    rare = [" ".join(np.random.default_rng(k).permutation(words * 50)) for k in range(60)]
+    rows = [(k, made_text(k, 80), "en") for k in range(300)] + [(1000 + k, t, "fi") for k, t in enumerate(rare)]
+    rows += [(2000 + k, "$$$ ### " * 40, "fi") for k in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(k, 1) for k in [*range(250), 1000, 1001, 1002]], "doc_id long, quality int")
+    found = {r.doc_id: r.kept for r in quality.classify_quality(docs, labels).collect()}
+    assert sum(found[1000 + k] for k in range(60)) >= 57
+    assert not any(found[2000 + k] for k in range(5))
+
+
 def test_forward_recursion_sums_all_paths():
     totals = np.arange(1.0, language_model.CLASSES + 1)
     model = language_model.HiddenStates.initial(totals)
