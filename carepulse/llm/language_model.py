@@ -34,7 +34,7 @@ CLASSES = OWN_CLASSES + SHARED_CLASSES
 STATES = 8
 ROUNDS = 8
 COUNTER_WORDS = 500_000
-BLOCK_TOKENS = 1 << 18
+BLOCK_TOKENS = 1 << 20
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -102,46 +102,54 @@ class HiddenStates:
         stay = 0.9 * np.eye(STATES) + 0.1 / STATES
         return cls(np.full(STATES, 1 / STATES), stay, emit / emit.sum(1, keepdims=True))
 
-    def forward(self, classes: list[np.ndarray], keep: bool = False):
-        """log10 likelihood of every sequence (longest first), and the scaled steps if asked for."""
-        lengths = np.array([len(c) for c in classes])
-        table = np.zeros((lengths[0], len(classes)), np.int32)
-        for k, c in enumerate(classes):
-            table[:len(c), k] = c
-        active = np.searchsorted(-lengths, -np.arange(lengths[0]), "left")
-        emit, steps = np.ascontiguousarray(self.emit.T), []
+    def forward(self, classes: list[np.ndarray]) -> np.ndarray:
+        """log10 likelihood of every sequence (longest first)."""
+        table, starts = _by_position(classes)
+        emit, ones = np.ascontiguousarray(self.emit.T), np.ones(STATES)
         score = np.zeros(len(classes))
         alpha = np.broadcast_to(self.start, (len(classes), STATES))
-        for t, n in enumerate(active):
-            seen = emit[table[t, :n]]
-            alpha = (alpha[:n] if t == 0 else alpha[:n] @ self.move) * seen
-            scale = alpha.sum(1)
-            alpha = alpha / scale[:, None]
+        for first, end in zip(starts[:-1], starts[1:], strict=True):
+            n = end - first
+            alpha = (alpha[:n] @ self.move if first else alpha) * emit[table[first:end]]
+            scale = alpha @ ones
+            alpha /= scale[:, None]
             score[:n] += np.log10(scale)
-            if keep:
-                steps.append((alpha, scale, seen))
-        return (score, steps, table, active) if keep else score
+        return score
 
     def expected(self, classes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected starts, moves and class emissions of the sequences."""
-        _, steps, table, active = self.forward(classes, keep=True)
-        moves, posteriors, seen_classes = np.zeros((STATES, STATES)), [], []
-        beta = np.ones((len(classes), STATES))
-        for t in range(len(steps) - 1, -1, -1):
-            alpha = steps[t][0]
-            n = active[t]
-            if t + 1 < len(steps):
-                m = active[t + 1]
-                _, scale, seen = steps[t + 1]
-                ahead = beta[:m] * seen / scale[:, None]
-                moves += alpha[:m].T @ ahead * self.move
-                beta[:m] = ahead @ self.move.T
-            posterior = alpha * beta[:n]
-            posteriors.append(posterior)
-            seen_classes.append(table[t, :n])
-        weights, at = np.concatenate(posteriors), np.concatenate(seen_classes)
-        emits = np.stack([np.bincount(at, w, CLASSES) for w in weights.T])
-        return posterior.sum(0), moves, emits
+        """Expected starts, moves and class emissions of the sequences (longest first).
+
+        Steps are held in single precision, sums over them in double.
+        """
+        table, starts = _by_position(classes)
+        move, emit = self.move.astype(np.float32), np.ascontiguousarray(self.emit.T, np.float32)
+        # A product with ones puts the sum over all states in every column.
+        back, ones = np.ascontiguousarray(move.T), np.ones((STATES, STATES), np.float32)
+        seen = emit[table]
+        alphas = np.empty_like(seen)
+        before = 0
+        for first, end in zip(starts[:-1], starts[1:], strict=True):
+            alpha, here = alphas[first:end], seen[first:end]
+            if first:
+                np.matmul(alphas[before:before + end - first], move, out=alpha)
+                alpha *= here
+            else:
+                np.multiply(self.start, here, out=alpha, casting="same_kind")
+            scale = alpha @ ones
+            alpha /= scale
+            here /= scale
+            before = first
+        betas, moves = np.ones((len(classes), STATES), np.float32), np.zeros((STATES, STATES))
+        for k in range(len(starts) - 2, 0, -1):
+            first, end, before = starts[k], starts[k + 1], starts[k - 1]
+            beta, ahead = betas[:end - first], seen[first:end]
+            ahead *= beta
+            alphas[first:end] *= beta
+            moves += alphas[before:before + end - first].T @ ahead
+            np.matmul(ahead, back, out=beta)
+        alphas[:len(classes)] *= betas
+        emits = np.stack([np.bincount(table, alphas[:, k], CLASSES) for k in range(STATES)])
+        return alphas[:len(classes)].sum(0, dtype=float), moves * self.move, emits
 
     @classmethod
     def from_counts(cls, start: np.ndarray, moves: np.ndarray, emits: np.ndarray, totals: np.ndarray) -> HiddenStates:
@@ -151,13 +159,22 @@ class HiddenStates:
         return cls(start / start.sum(), moves / moves.sum(1, keepdims=True), emits / emits.sum(1, keepdims=True))
 
 
+def _by_position(classes: list[np.ndarray]) -> tuple[np.ndarray, list[int]]:
+    """Classes of all sequences (longest first), first by position, and where each position starts."""
+    lengths = np.array([len(c) for c in classes])
+    starts = np.r_[0, np.cumsum(np.searchsorted(-lengths, -np.arange(lengths[0]), "left"))]
+    row = np.repeat(np.arange(len(classes)), lengths)
+    position = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    table = np.empty(len(row), np.int32)
+    table[starts[position] + row] = np.concatenate(classes)
+    return table, starts.tolist()
+
+
 def _blocks(classes: list[np.ndarray]) -> Iterator[np.ndarray]:
-    """Indices of sequences of similar length in blocks of about BLOCK_TOKENS tokens, longest first."""
+    """Indices of sequences in blocks of about BLOCK_TOKENS tokens, longest first."""
     lengths = np.array([len(c) for c in classes])
     order = np.argsort(-lengths, kind="stable")
-    scale = np.log2(lengths[order]).astype(int)
-    filled = np.cumsum(lengths[order]) // BLOCK_TOKENS
-    yield from np.split(order, np.flatnonzero((np.diff(scale) != 0) | (np.diff(filled) != 0)) + 1)
+    yield from np.split(order, np.flatnonzero(np.diff(np.cumsum(lengths[order]) // BLOCK_TOKENS)) + 1)
 
 
 def _class_lists(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -166,13 +183,12 @@ def _class_lists(batch: pa.RecordBatch) -> list[np.ndarray]:
 
 
 def train_states(sequences: DataFrame, totals: np.ndarray) -> HiddenStates:
-    """Baum-Welch over ``classes`` arrays in folders by ``round``.
+    """Baum-Welch over ``classes`` arrays.
 
-    Each round takes the expected counts of another part of the corpus, added up
-    over its partitions, and mixes them with those of the rounds before.
+    Each round adds up the expected counts of all sequences.
     """
-    model, kept = HiddenStates.initial(totals), None
-    for k in range(ROUNDS):
+    model = HiddenStates.initial(totals)
+    for _ in range(ROUNDS):
         shared = sequences.sparkSession.sparkContext.broadcast(model)
 
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -186,14 +202,13 @@ def train_states(sequences: DataFrame, totals: np.ndarray) -> HiddenStates:
             if sums is not None:
                 yield pa.RecordBatch.from_pydict({"cell": pa.array(np.arange(len(sums), dtype=np.int32)), "n": pa.array(sums)})
 
-        found = (sequences.filter(F.col("round") == k).select("classes").mapInArrow(expect, "cell int, n double")
+        found = (sequences.select("classes").mapInArrow(expect, "cell int, n double")
                  .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
         if found.empty:
-            continue
+            break
         sums = np.zeros(STATES + STATES**2 + STATES * CLASSES)
         sums[found["cell"].to_numpy()] = found["n"].to_numpy()
-        kept = sums if kept is None else sums + 0.5 * kept
-        start, moves, emits = np.split(kept, [STATES, STATES + STATES**2])
+        start, moves, emits = np.split(sums, [STATES, STATES + STATES**2])
         model = HiddenStates.from_counts(start, moves.reshape(STATES, STATES), emits.reshape(STATES, CLASSES), totals)
     return model
 
@@ -252,8 +267,7 @@ def _sequences(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return materialize(docs.select("doc_id", "held_out", "text").mapInArrow(
         read, "doc_id long, held_out boolean, rare array<string>, classes array<short>, n_tokens long, n_known long, "
               "log_counts double, log_shares double")
-        .withColumn("row", F.monotonically_increasing_id())
-        .withColumn("round", F.when(~F.col("held_out"), F.pmod(F.xxhash64("row"), F.lit(ROUNDS)))), "sequences")
+        .withColumn("row", F.monotonically_increasing_id()), "sequences")
 
 
 def language_model_scores(docs: DataFrame) -> DataFrame:
@@ -267,7 +281,7 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
     counts = count_vocabulary(docs.filter(~F.col("held_out")))
     vocabulary = _vocabulary(counts)
     sequences = _sequences(docs, vocabulary)
-    model = docs.sparkSession.sparkContext.broadcast(train_states(sequences, vocabulary.totals))
+    model = docs.sparkSession.sparkContext.broadcast(train_states(sequences.filter("NOT held_out"), vocabulary.totals))
 
     def likelihood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -211,6 +211,35 @@ def test_forward_recursion_sums_all_paths():
     assert np.isclose(model.forward([seen, seen[:1]])[0], np.log10(every))
 
 
+def test_expected_counts_sum_all_paths():
+    totals = np.arange(1.0, language_model.CLASSES + 1)
+    model = language_model.HiddenStates.initial(totals)
+    sequences = [np.array(c, np.int16) for c in ([3, 2500, 7], [7, 3], [9])]
+    starts, moves, emits = np.zeros(language_model.STATES), np.zeros_like(model.move), np.zeros_like(model.emit)
+    for seen in sequences:
+        likelihood = 10 ** model.forward([seen])[0]
+        for path in itertools.product(range(language_model.STATES), repeat=len(seen)):
+            p = model.start[path[0]] * model.emit[path, seen].prod() * model.move[path[:-1], path[1:]].prod() / likelihood
+            starts[path[0]] += p
+            np.add.at(moves, (path[:-1], path[1:]), p)
+            np.add.at(emits, (path, seen), p)
+    for found, wanted in zip(model.expected(sequences), (starts, moves, emits), strict=True):
+        assert np.allclose(found, wanted, atol=1e-5)
+
+
+def test_every_training_round_counts_all_documents(spark):
+    r = np.random.default_rng(3)
+    texts = [r.integers(0, 40, 30).tolist() for _ in range(40)] + [[50] * 3000]
+    totals = np.bincount(np.concatenate(texts), minlength=language_model.CLASSES) + 1e-3
+    wanted = language_model.HiddenStates.initial(totals)
+    classes = sorted((np.array(t, np.int16) for t in texts), key=len, reverse=True)
+    for _ in range(language_model.ROUNDS):
+        wanted = language_model.HiddenStates.from_counts(*wanted.expected(classes), totals)
+    rows = spark.createDataFrame([(t,) for t in texts], "classes array<short>")
+    found = language_model.train_states(rows, totals)
+    assert np.allclose(found.emit, wanted.emit, atol=1e-3) and np.allclose(found.move, wanted.move, atol=1e-3)
+
+
 def test_language_model_handles_odd_rows(docs, none):
     held = docs.withColumn("held_out", F.coalesce(F.col("doc_id") % 5 == 0, F.lit(False)))
     found = language_model.language_model_scores(held).collect()
