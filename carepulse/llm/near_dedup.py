@@ -9,8 +9,9 @@ still large is compared in parts that share one member; what these links do not
 connect branches again.
 
 Two documents of similarity s share a node of one tree with probability s, so
-``TREES`` trees find a pair of similarity 0.8 with probability 1 - 0.2^12, or
-more than 0.9999 where all its nodes are branched once.
+``TREES`` trees find a pair of similarity 0.8 with probability 1 - 0.2^12.  A
+node that is branched again gets ``BRANCHES`` more children each time, so that
+the probability stays above 0.9999 however often the pair's nodes are branched.
 """
 
 from __future__ import annotations
@@ -200,14 +201,15 @@ def _size():
     return F.greatest(F.count("*"), F.ceil(F.sum("n_shingles") / MEMBER_SHINGLES)).alias("size")
 
 
-def _leaves(members: DataFrame, tokens: DataFrame, limit: int, first_pass: bool) -> DataFrame:
+def _leaves(members: DataFrame, tokens: DataFrame, limit: int, level: int) -> DataFrame:
     """Members of small nodes, and of the child nodes that take the place of large ones.
 
+    ``level`` counts how often the nodes were branched before.
     ``branched`` has a bit for every tree whose root node of this document was large.
     """
     sizes = members.groupBy("node").agg(_size(), F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
     large = F.col("size") > limit
-    bit = F.when(large, F.pow(F.lit(2), "tree").cast("int")).otherwise(0) if first_pass else F.lit(2**TREES - 1)
+    bit = F.when(large, F.pow(F.lit(2), "tree").cast("int")).otherwise(0) if level == 0 else F.lit(2**TREES - 1)
     by_set = (members.join(sizes.select("node", "size"), "node").groupBy("set_id", "label")
               .agg(F.bit_or(bit).alias("branched"), F.collect_list(F.struct("tree", "node", large.alias("large"))).alias("nodes"))
               .join(tokens, "set_id"))
@@ -217,7 +219,7 @@ def _leaves(members: DataFrame, tokens: DataFrame, limit: int, first_pass: bool)
         return _node(node, F.lit(branch), *picks)
 
     rows = by_set.select("set_id", "label", "n_shingles", "branched", "tokens", F.explode("nodes").alias("at"))
-    nodes = F.when(F.col("at.large"), F.array(*[child(F.col("at.node"), b) for b in range(BRANCHES)])).otherwise(F.array("at.node"))
+    nodes = F.when(F.col("at.large"), F.array(*[child(F.col("at.node"), b) for b in range(BRANCHES * (level + 1))])).otherwise(F.array("at.node"))
     return rows.select("set_id", "label", "n_shingles", "branched", "tokens", "at.tree", F.explode(nodes).alias("node"))
 
 
@@ -244,7 +246,7 @@ def similarity_links(docs: DataFrame, signatures: DataFrame, width: int) -> Data
     links, growth = [], 1
     while True:
         limit = SMALL_NODE * growth
-        leaves = materialize(_leaves(members, tokens, BRANCHED_ABOVE * growth, not links), "leaves")
+        leaves = materialize(_leaves(members, tokens, BRANCHED_ABOVE * growth, len(links)), "leaves")
         large = materialize(leaves.groupBy("node").agg(_size(), F.min("set_id").alias("head")).filter(F.col("size") > limit)
                             .select("node", "head", F.ceil(F.col("size") / limit).alias("parts")), "large")
         done = large.isEmpty()

@@ -89,6 +89,22 @@ def test_large_nodes_keep_all_links(spark, monkeypatch):
     assert found == {k: 0 for k in range(25)} | {25: 25, 26: 26}
 
 
+def test_deep_nodes_keep_similar_pairs(spark):
+    # Made-up minwise tokens: the two members of a pair agree in four of five.
+    r, pairs = np.random.default_rng(5), 400
+    one = r.integers(0, 2**31 - 1, (pairs, near_dedup.HASHES))
+    other = np.where(r.random(one.shape) < 0.8, one, r.integers(0, 2**31 - 1, one.shape))
+    rows = [(2 * k + side, 100, tokens[k].tolist()) for side, tokens in enumerate((one, other)) for k in range(pairs)]
+    tokens = spark.createDataFrame(rows, "set_id long, n_shingles long, tokens array<int>")
+    members = tokens.select("set_id", F.col("set_id").alias("label"), "n_shingles", F.lit(0).alias("tree"),
+                            F.floor(F.col("set_id") / 2).alias("node"))
+    for level in range(3):
+        members = near_dedup._leaves(members, tokens, 1, level).drop("branched", "tokens").localCheckpoint()
+    together = members.groupBy("node").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).filter("a != b")
+    # Three children at every level would keep half of the pairs.
+    assert together.select("a").distinct().count() >= 0.65 * pairs
+
+
 def test_block_links_connect_what_brute_force_connects():
     r = np.random.default_rng(5)
     for _ in range(50):
