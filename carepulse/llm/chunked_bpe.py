@@ -19,11 +19,11 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +35,7 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 CHUNK_CHARS = 1 << 14
 OVERLAP_CHARS = 1 << 9
-KEPT_PIECES = 200_000
+KEPT_PIECES = 400_000
 KEPT_PIECE_CHARS = 40
 
 _KEYS = "doc_id long, row_file string, row_index long"
@@ -46,45 +46,17 @@ class PieceIds(dict):
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.ranks = ranks
+        # A pattern that takes any text as one piece: texts are split before.
+        self.encoding = tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.merge(piece.encode()), "<u4").tobytes()
+        ids = np.array(self.encoding.encode_ordinary(piece), "<u4").tobytes()
         if len(piece) <= KEPT_PIECE_CHARS:
             if len(self) >= KEPT_PIECES:
                 self.clear()
             self[piece] = ids
         return ids
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Token ids of one pre-token: the pair of lowest rank merges first, the leftmost of equal ones."""
-        ranks, n = self.ranks, len(piece)
-        if piece in ranks:
-            return [ranks[piece]]
-        # The token that starts at a byte ends at ``end``; a merged one has no end.
-        end, before = [*range(1, n + 1)], [*range(-1, n - 1)]
-        pairs = [(ranks[piece[i:i + 2]], i, i + 2) for i in range(n - 1) if piece[i:i + 2] in ranks]
-        heapify(pairs)
-        while pairs:
-            _, left, stop = heappop(pairs)
-            right = end[left]
-            if not left < right < stop or end[right] != stop:
-                continue
-            end[left], end[right] = stop, 0
-            if stop < n:
-                before[stop] = left
-            for start in (before[left], left):
-                if start >= 0 and end[start] < n:
-                    pair_end = end[end[start]]
-                    rank = ranks.get(piece[start:pair_end])
-                    if rank is not None:
-                        heappush(pairs, (rank, start, pair_end))
-        ids, at = [], 0
-        while at < n:
-            ids.append(ranks[piece[at:end[at]]])
-            at = end[at]
-        return ids
-
 
 def read_ranks(folder: str | None = None, name: str = RANKS) -> bytes:
     """Content of a rank file; the folder defaults to the one TOKENIZER_DIR names."""
