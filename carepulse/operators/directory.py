@@ -123,15 +123,15 @@ def _hour_field(slot: int, end: str) -> Column:
     return F.try_element_at("hours", F.lit(slot)).getField("open" if end == "s" else "close")
 
 
-def facility_export(facilities: DataFrame) -> DataFrame:
-    """The feed's flat 27-field full-data layout."""
+def facility_export(facilities: DataFrame, *more: str) -> DataFrame:
+    """The feed's flat 27-field full-data layout, followed by the columns ``more``."""
     hours = [_hour_field(n, e).alias(f"dutyTime{n}{e}") for n in range(1, 9) for e in ("s", "c")]
     return facilities.select(
         "hpid", F.col("name").alias("dutyName"), F.col("addr").alias("dutyAddr"),
         F.col("div_name").alias("dutyDivNam"), F.col("er_flag").alias("dutyEryn"),
         F.col("tel").alias("dutyTel1"), F.col("er_tel").alias("dutyTel3"),
         F.col("note").alias("dutyEtc"), *hours,
-        F.col("lat").alias("wgs84Lat"), F.col("lon").alias("wgs84Lon"), "rnum")
+        F.col("lat").alias("wgs84Lat"), F.col("lon").alias("wgs84Lon"), "rnum", *more)
 
 
 def paginate(df: DataFrame, order_by: str, page_no: int = 3, size: int = 1000) -> DataFrame:

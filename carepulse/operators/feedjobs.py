@@ -83,9 +83,16 @@ def detail_lookup(pages: DataFrame, ids: DataFrame) -> DataFrame:
     hold the same id, the most recently fetched one is kept (``max_by`` per
     id, a partial aggregate).
     """
-    items = feed.explode_items(feed.page_status(pages, feed.DETAIL), feed.DETAIL)
+    items = feed.explode_items(feed.page_status(pages, feed.DETAIL))
     latest = (items.groupBy("hpid")
               .agg(F.max_by(F.struct(*schemas.DETAIL_FIELDS[1:]),
                             F.struct("fetched_at", "page_id", "pos")).alias("d"))
               .select("hpid", "d.*"))
     return latest.join(ids.select("hpid").distinct(), "hpid", "left_semi")
+
+
+def nearby_items(pages: DataFrame) -> DataFrame:
+    """Facilities named by landed replies of the feed's nearby lookup, nearest first as the feed lists them."""
+    items = feed.explode_items(feed.page_status(pages, feed.NEARBY))
+    return items.select("page_id", "run_id", "page_no", "pos", "hpid", F.col("dutyName").alias("name"),
+                        F.col("dutyTel3").alias("er_tel"), F.col("distance").alias("distance_km"))

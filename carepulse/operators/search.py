@@ -13,11 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepulse.functions.geo import micro_km, valid_point
+from carepulse.functions.geo import haversine_km, micro_km, valid_point
 from carepulse.functions.hours import is_open
 from carepulse.operators.probes import normalize_probes, routed_probes
-from carepulse.operators.spatial import radius_join
-from carepulse.session import materialize
+from carepulse.operators.spatial import CELL_SIZES_KM, canonical_lat_lon, covering_cells, in_all_sizes, own_cell, radius_join
 
 CLINIC_RADIUS_KM = 3.0
 ER_RADIUS_KM = 10.0
@@ -51,10 +50,12 @@ def department_places(facilities: DataFrame) -> DataFrame:
 
 
 # A search point asked for by more requests than this is "hot": its requests
-# are spread over HOT_BUCKETS tasks for the join back.  The hot set holds at
-# most (requests / HOT_POINT_REQUESTS) keys, which bounds what is broadcast.
+# are spread over HOT_BUCKETS tasks for the join back.  Only the MOST_HOT
+# busiest points are split, which bounds what is broadcast; any other point has
+# less than 1 / MOST_HOT of all requests.
 HOT_POINT_REQUESTS = 200_000
 HOT_BUCKETS = 32
+MOST_HOT = 10_000
 
 
 def search_points(probes: DataFrame, point_keys) -> DataFrame:
@@ -67,25 +68,27 @@ def join_back(probes: DataFrame, ranked: DataFrame, points: DataFrame, point_key
               salt_cols=("request_id",)) -> DataFrame:
     """Join per-point results back to the requests, splitting hot points.
 
-    Requests of a hot point are salted by ``salt_cols`` into ``buckets`` and the
-    point's (few) result rows are replicated into every bucket, so no task
-    receives all requests of one point.  Other points use bucket 0.
+    ``ranked`` may keep the column ``_requests`` of the ``points`` that it was
+    found for, so that both read one aggregate.  Requests of a hot point are
+    salted by ``salt_cols`` into ``buckets`` and the point's (few) result rows
+    are replicated into every bucket, so no task receives all requests of one
+    point.  Other points use bucket 0.
     """
     threshold = HOT_POINT_REQUESTS if threshold is None else threshold
     buckets = buckets or HOT_BUCKETS
-    hot = points.filter(F.col("_requests") > threshold).select(*point_keys, F.lit(True).alias("_hot"))
-    hot = F.broadcast(hot)
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    hot = (points.filter(F.col("_requests") > threshold).orderBy(F.desc("_requests"), *point_keys).limit(MOST_HOT)
+           .select(*point_keys, F.lit(True).alias("_hot")))
+    hot, zero = F.broadcast(hot), F.lit(0).cast("long")
     left = (probes.join(hot, point_keys, "left")
-            .withColumn("_b", F.when(is_hot, F.pmod(F.xxhash64(*salt_cols), F.lit(buckets)))
-                        .otherwise(F.lit(0).cast("long")))
+            .withColumn("_b", F.when(F.col("_hot"), F.pmod(F.xxhash64(*salt_cols), F.lit(buckets))).otherwise(zero))
             .drop("_hot"))
-    right = (ranked.join(hot, point_keys, "left")
-             .withColumn("_b", F.explode(F.when(is_hot, F.sequence(F.lit(0).cast("long"),
-                                                                    F.lit(buckets - 1).cast("long")))
-                                         .otherwise(F.array(F.lit(0).cast("long")))))
-             .drop("_hot"))
-    return left.join(right, list(point_keys) + ["_b"], "inner").drop("_b")
+    if "_requests" in ranked.columns:
+        right, split = ranked, F.col("_requests") > threshold
+    else:
+        right, split = ranked.join(hot, point_keys, "left"), F.col("_hot")
+    last = F.when(split, F.lit(buckets - 1).cast("long")).otherwise(zero)
+    right = right.withColumn("_b", F.explode(F.sequence(zero, last))).drop("_requests", "_hot")
+    return left.join(right, [*point_keys, "_b"], "inner").drop("_b")
 
 
 def _point_ranked(points: DataFrame, places: DataFrame, radius, point_keys, extra_keys=()):
@@ -125,7 +128,7 @@ def clinic_answers(probes: DataFrame, facilities: DataFrame,
     point_keys = ["lat", "lng", "department"]
     points = search_points(probes, point_keys)
     places = department_places(facilities).select("hpid", "code", "lat", "lon")
-    ranked = _point_ranked(points.select(*point_keys), places, radius_km, point_keys,
+    ranked = _point_ranked(points, places, radius_km, point_keys,
                            extra_keys=[("department", "code")])
     attrs = facilities.select("hpid", F.col("name").alias("_name"), "name_en", "addr", "addr_en", "tel",
                               F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), "hours")
@@ -150,7 +153,7 @@ def emergency_room_search(requests: DataFrame, facilities: DataFrame,
     point_keys = ["lat", "lng"]
     points = search_points(probes, point_keys)
     ers = emergency_rooms(facilities)
-    ranked = _point_ranked(points.select(*point_keys), ers.select("hpid", "lat", "lon"), radius_km,
+    ranked = _point_ranked(points, ers.select("hpid", "lat", "lon"), radius_km,
                            point_keys)
     attrs = ers.select("hpid", F.col("name").alias("_name"), "name_en", "addr", "addr_en",
                        F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
@@ -176,7 +179,7 @@ def bed_candidates(probes: DataFrame, facilities: DataFrame, bed_status: DataFra
     ers = emergency_rooms(facilities).select("hpid", "lat", "lon")
     beds = bed_status.select("hpid", F.col("name").alias("bed_name"), "er_tel", "updated_at", "beds")
     places = ers.join(beds, "hpid", "inner")
-    ranked = _point_ranked(points.select(*point_keys), places, "radius_km", point_keys)
+    ranked = _point_ranked(points, places, "radius_km", point_keys)
     return (join_back(probes.select("request_id", *point_keys), ranked, points, point_keys)
             .select("request_id", "hpid", F.col("rank").cast("int").alias("rank"),
                     F.col("bed_name").alias("name"), "er_tel", "updated_at", "beds",
@@ -233,7 +236,7 @@ def request_pairs(requests: DataFrame, facilities: DataFrame,
     probes = normalize_probes(requests, ["request_id", "lat", "lng"]).filter(valid_point("lat", "lng"))
     point_keys = ["lat", "lng"]
     points = search_points(probes, point_keys)
-    pairs = radius_join(points.select(*point_keys), facilities.select("hpid", "lat", "lon"), radius_km,
+    pairs = radius_join(points, facilities.select("hpid", "lat", "lon"), radius_km,
                         point_keys=point_keys, point_lat="lat", point_lon="lng")
     return (join_back(probes.select("request_id", *point_keys), pairs, points, point_keys)
             .select("request_id", "hpid", "distance_km"))
@@ -245,42 +248,44 @@ def ranked_request_pairs(requests: DataFrame, facilities: DataFrame,
     probes = normalize_probes(requests, ["request_id", "lat", "lng"]).filter(valid_point("lat", "lng"))
     point_keys = ["lat", "lng"]
     points = search_points(probes, point_keys)
-    ranked = _point_ranked(points.select(*point_keys), facilities.select("hpid", "lat", "lon"), radius_km,
+    ranked = _point_ranked(points, facilities.select("hpid", "lat", "lon"), radius_km,
                            point_keys)
     return (join_back(probes.select("request_id", *point_keys), ranked, points, point_keys)
             .select("request_id", "hpid", "distance_km", F.col("rank").cast("int").alias("rank")))
 
 
-def nearest_k(points: DataFrame, places: DataFrame, point_keys, k: int, max_km: float,
-              steps: tuple[float, ...] | None = None) -> DataFrame:
+def _with_sure_radius(points: DataFrame, places: DataFrame, point_keys, k: int, max_km: float) -> DataFrame:
+    """Adds ``_radius``, within which each point has ``k`` places for sure, at most ``max_km``.
+
+    Places are counted in cells of several sizes.  Where a point's own cell holds
+    ``k`` places, they lie within the cell's height plus its width, which is at
+    most twice the height.
+    """
+    sizes = tuple(max_km / 3 / 2**i for i in range(SURE_SIZES))
+    crowded = (own_cell(in_all_sizes(places.select("lat", "lon"), sizes), "size").groupBy("size", "cy", "cx")
+               .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= k).drop("_n"))
+    cells = own_cell(in_all_sizes(points.select(*point_keys), sizes), "size", "lat", "lng").join(crowded, ["size", "cy", "cx"])
+    # A thousandth is added so that no place outside ties with the last one inside.
+    sure = cells.groupBy(*point_keys).agg((3 * F.min("size") + 0.001).alias("_sure"))
+    return (points.join(sure, point_keys, "left")
+            .withColumn("_radius", F.least(F.coalesce("_sure", F.lit(max_km)), F.lit(max_km))).drop("_sure"))
+
+
+# Cell sizes tried to find a radius that is sure to hold enough places.
+SURE_SIZES = 4
+
+
+def nearest_k(points: DataFrame, places: DataFrame, point_keys, k: int, max_km: float) -> DataFrame:
     """The ``k`` nearest places within ``max_km`` of each point, ranked 1..k.
 
-    Radii widen through ``steps`` (half, then all of
-    ``max_km``).  A point is settled at a radius once it has ``k`` places
-    whose distance, rounded to 6 places, is strictly below the rounded
-    radius: every place outside the radius then ranks after them, so its
-    top ``k`` is final.  Dense areas settle at small radii, so the number of
-    candidate pairs follows the answer size instead of the search area.
-    Each step's output is written to the work folder.
+    Every point is answered by one radius join.  In dense areas its radius is
+    small, so the number of candidate pairs follows the size of the answer
+    instead of the search area.
     """
-    steps = steps or (max_km / 2, max_km)
-    remaining = materialize(points.select(*point_keys), "nearest_points")
-    settled_all = None
-    for i, radius in enumerate(steps):
-        last = i == len(steps) - 1
-        ranked = _point_ranked(remaining, places, radius, point_keys).filter(F.col("rank") <= k)
-        ranked = materialize(ranked, "nearest_ranked")
-        if last:
-            done = ranked
-        else:
-            full = (ranked.groupBy(*point_keys)
-                    .agg(F.count(F.lit(1)).alias("_n"), F.max(micro_km("distance_km")).alias("_far"))
-                    .filter((F.col("_n") == k) & (F.col("_far") < micro_km(F.lit(radius))))
-                    .select(*point_keys))
-            done = ranked.join(full, point_keys, "left_semi")
-            remaining = materialize(remaining.join(full, point_keys, "left_anti"), "nearest_points")
-        settled_all = done if settled_all is None else settled_all.unionByName(done)
-    return settled_all
+    bounded = _with_sure_radius(points, places, point_keys, k, max_km)
+    pairs = radius_join(bounded, places, "_radius", point_keys=point_keys, point_lat="lat", point_lon="lng",
+                        cell_km=[max_km / 2**i + 0.001 for i in range(SURE_SIZES)])
+    return rank_by_distance(pairs.drop("_radius"), point_keys).filter(F.col("rank") <= k)
 
 
 def nearest_facilities(requests: DataFrame, facilities: DataFrame, k: int = 10,
@@ -290,7 +295,7 @@ def nearest_facilities(requests: DataFrame, facilities: DataFrame, k: int = 10,
     places = emergency_rooms(facilities) if er_only else facilities
     point_keys = ["lat", "lng"]
     points = search_points(probes, point_keys)
-    ranked = nearest_k(points.select(*point_keys), places.select("hpid", "lat", "lon"), point_keys, k, max_km)
+    ranked = nearest_k(points, places.select("hpid", "lat", "lon"), point_keys, k, max_km)
     attrs = places.select("hpid", "name", "er_tel")
     return (join_back(probes.select("request_id", *point_keys), ranked, points, point_keys)
             .join(attrs, "hpid", "inner")
@@ -298,38 +303,25 @@ def nearest_facilities(requests: DataFrame, facilities: DataFrame, k: int = 10,
                     "name", "er_tel", "distance_km"))
 
 
-# Search radii (km) tried in turn when looking for the nearest room with no
-# bound; the last one reaches every point on the sphere.
-NEAREST_STEPS_KM = (40.0, 160.0, 640.0, 2560.0, 20040.0)
-
-
-def nearest_place(points: DataFrame, places: DataFrame, point_keys, first_radius_km: float,
-                  steps=NEAREST_STEPS_KM) -> DataFrame:
+def nearest_place(points: DataFrame, places: DataFrame, point_keys) -> DataFrame:
     """Nearest place (ties to the smaller id) for each point, at any distance.
 
-    The search widens through a fixed ladder of radii: a point whose nearest
-    place lies within a radius is settled there, and only unsettled points
-    go on to the next, wider step.  Every step is an ordinary radius join,
-    so no step pairs all points with all places unless nothing is near.
-    Each step's settled and unsettled points are written to the work
-    folder, which keeps the plan of the next step small and makes a lost
-    executor replay one step, not the ladder.
+    Each place names itself to the cells around it, in grids of all sizes, and a
+    cell remembers one of them.  The places that a point's own cells remember
+    are close to the nearest one, so the smallest of their distances is the
+    radius of a join that finds it among few candidates.
     """
-    found = None
-    remaining = materialize(points.select(*point_keys), "nearest_points")
-    for radius in (first_radius_km,) + tuple(s for s in steps if s > first_radius_km):
-        pairs = radius_join(remaining, places, radius, point_keys=point_keys,
-                            point_lat="lat", point_lon="lng", cell_km=max(radius / 2, 1.0))
-        key = F.struct(F.col("distance_km").alias("d"), F.col("hpid").alias("h"))
-        best = materialize(
-            pairs.groupBy(*point_keys)
-            .agg(F.min_by(F.struct("hpid", "distance_km"), key).alias("b"))
-            .select(*point_keys, F.col("b.hpid").alias("nearest_hpid"),
-                    F.col("b.distance_km").alias("nearest_km")), "nearest_found")
-        found = best if found is None else found.unionByName(best)
-        remaining = materialize(remaining.join(best.select(*point_keys), point_keys, "left_anti"),
-                                "nearest_points")
-    return found
+    lat, lon = canonical_lat_lon(F.col("lat"), F.col("lon"))
+    placed = places.filter(haversine_km("lat", "lon", "lat", "lon") == 0).select("hpid", lat.alias("lat"), lon.alias("lon"))
+    named = covering_cells(in_all_sizes(placed, CELL_SIZES_KM), F.col("size"), "size")
+    known = named.groupBy("size", "cy", "cx").agg(F.min(F.struct("hpid", F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))).alias("_p"))
+    own = own_cell(in_all_sizes(points.select(*point_keys), CELL_SIZES_KM), "size", "lat", "lng").join(known, ["size", "cy", "cx"])
+    reach = F.min(haversine_km("lat", "lng", "_p._lat", "_p._lon")) + 1e-6
+    bounded = own.groupBy(*point_keys).agg(reach.alias("_radius"))
+    pairs = radius_join(bounded, places, "_radius", point_keys=point_keys, point_lat="lat", point_lon="lng")
+    best = F.min_by(F.struct("hpid", "distance_km"), F.struct("distance_km", "hpid"))
+    return (pairs.groupBy(*point_keys).agg(best.alias("b"))
+            .select(*point_keys, F.col("b.hpid").alias("nearest_hpid"), F.col("b.distance_km").alias("nearest_km")))
 
 
 def er_coverage_gaps(requests: DataFrame, facilities: DataFrame,
@@ -342,7 +334,7 @@ def er_coverage_gaps(requests: DataFrame, facilities: DataFrame,
     covered = radius_join(points, ers, radius_km, point_keys=point_keys,
                           point_lat="lat", point_lon="lng").select(*point_keys).distinct()
     gaps = points.join(covered, point_keys, "left_anti")
-    nearest = nearest_place(gaps, ers, point_keys, radius_km * 4)
+    nearest = nearest_place(gaps, ers, point_keys)
     return (probes.join(gaps, point_keys, "left_semi")
             .join(nearest, point_keys, "left")
             .select("request_id", "origin", "lat", "lng", "nearest_hpid", "nearest_km"))
@@ -363,7 +355,6 @@ def pair_distances(requests: DataFrame, facilities: DataFrame) -> DataFrame:
             .filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
             .select("request_id", "hpid", F.col("lat").alias("r_lat"), F.col("lng").alias("r_lng")))
     fac = facilities.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("hpid", "lat", "lon")
-    from carepulse.functions.geo import haversine_km
     return (join_back(reqs, fac, search_points(reqs, ["hpid"]), ["hpid"])
             .select("request_id", "hpid", haversine_km("r_lat", "r_lng", "lat", "lon").alias("distance_km")))
 

@@ -1,19 +1,23 @@
 """Radius join: every (point, place) pair within a great-circle radius.
 
 Spark has no spatial join, and a bare distance predicate plans as a nested
-loop.  This module turns the radius test into an equi-join on square grid
-cells followed by the exact distance filter:
-
-* each place falls in exactly one cell ``(cy, cx)`` of ``g`` degrees, so no
-  pair can be produced twice;
-* each point expands to the cells of the latitude/longitude box that bounds
-  its search circle (the whole latitude band near a pole);
-* the equi-join on ``(cy, cx)`` (plus any extra keys such as a department
-  code) finds candidates, and the haversine filter keeps exact matches.
+loop.  This module turns the radius test into an equi-join on grid cells
+followed by the exact distance filter:
+
+* the grid has rows of equal height, and each row has as many cells as fit its
+  widest parallel, so cells keep about the same size up to the poles;
+* each place falls in exactly one cell of a grid, so no pair can be produced
+  twice;
+* each point expands to the cells of the latitude/longitude box that bounds its
+  search circle.  With cells as large as the radius these are a few, wherever
+  the point lies;
+* where radii differ, places are in one grid of each of several sizes, and a
+  point uses the smallest that its radius fits;
+* the equi-join on the cell (plus any extra keys such as a department code)
+  finds candidates, and the haversine filter keeps exact matches.
 
 The box bound is lossless, so the result equals the filtered cross product
-and does not depend on the cell size, which only trades fan-out on the point
-side against candidates per cell.
+and does not depend on the cell size.
 
 Skew: points are expected to be de-duplicated by the caller (one row per
 distinct location), which collapses callers that repeat one point.  A cell
@@ -25,7 +29,7 @@ no single task has to pair every point and place of a hot cell.
 from __future__ import annotations
 
 import math
-from typing import Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,15 +43,13 @@ KM_PER_DEGREE = 2 * math.pi * EARTH_RADIUS_KM / 360.0
 BOX_PAD_DEG = 1e-7
 
 DEFAULT_SALT = 4
+LEAST_CELL_KM = 0.5
 
-
-def cell_grid(cell_km: float) -> tuple[float, int]:
-    """Cell size in degrees and the number of cells around a parallel."""
-    n = max(1, int(math.ceil(360.0 / (cell_km / KM_PER_DEGREE))))
-    return 360.0 / n, n
+# Cell sizes for radii of any length; the last one is larger than the Earth.
+CELL_SIZES_KM = tuple(4.0**k for k in range(9))
 
 
-def _canonical_lat_lon(lat: Column, lon: Column) -> tuple[Column, Column]:
+def canonical_lat_lon(lat: Column, lon: Column) -> tuple[Column, Column]:
     """A latitude outside [-90, 90] names a real point on the sphere.
 
     The distance formula accepts it, so cells are assigned from the
@@ -60,46 +62,58 @@ def _canonical_lat_lon(lat: Column, lon: Column) -> tuple[Column, Column]:
     return lat_c, lon_c
 
 
-def place_cells(places: DataFrame, g: float, n: int, lat="lat", lon="lon") -> DataFrame:
-    """Adds ``cy``/``cx``: the single cell of each place with a position."""
-    lat_c, lon_c = _canonical_lat_lon(F.col(lat), F.col(lon))
-    return (places.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-            .withColumn("cy", F.floor(lat_c / g))
-            .withColumn("cx", F.pmod(F.floor((lon_c + 180.0) / g), F.lit(n))))
-
-
-def point_cover(points: DataFrame, radius: Column, g: float, n: int,
-                lat="lat", lon="lon") -> DataFrame:
-    """Adds the search box of each point: ``_ys`` (latitude cells), ``_x0``/``_x1``
-    (longitude cells, unwrapped), ``_full`` (all longitudes) and ``_ncells``."""
-    plat, plon = F.col(lat), F.col(lon)
-    h = F.degrees(radius / EARTH_RADIUS_KM) + BOX_PAD_DEG
-    polar = F.abs(plat) + h >= 90.0
-    ratio = F.sin(F.radians(h)) / F.cos(F.radians(plat))
-    w = F.degrees(F.asin(F.least(ratio, F.lit(1.0))))
-    x0 = F.floor((plon - w + 180.0) / g)
-    x1 = F.floor((plon + w + 180.0) / g)
-    full = polar | (x1 - x0 + 1 >= n)
-    y0, y1 = F.floor((plat - h) / g), F.floor((plat + h) / g)
-    width = F.when(full, F.lit(n).cast("long")).otherwise(x1 - x0 + 1)
-    return (points.withColumn("_y0", y0).withColumn("_y1", y1)
-            .withColumn("_x0", x0).withColumn("_x1", x1).withColumn("_full", full)
-            .withColumn("_ncells", (y1 - y0 + 1) * width))
-
-
-def _explode_cells(pts: DataFrame, n: int) -> DataFrame:
-    xs = F.when(F.col("_full"), F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))) \
-        .otherwise(F.sequence(F.col("_x0"), F.col("_x1")))
-    return (pts.withColumn("cy", F.explode(F.sequence(F.col("_y0"), F.col("_y1"))))
-            .withColumn("_xr", F.explode(xs))
-            .withColumn("cx", F.pmod(F.col("_xr"), F.lit(n)))
-            .drop("_xr"))
-
-
-# Points whose box spans more cells than this (near a pole, or a radius far
-# larger than the cells) join whole latitude bands instead of enumerating
-# every cell, which keeps the fan-out per point bounded.
-MAX_COVER_CELLS = 1024
+def _row(lat: Column, height: Column) -> Column:
+    return F.floor((lat + 90.0) / height)
+
+
+def _cells_in_row(row: Column, height: Column) -> Column:
+    """As many cells as fit the row's longest parallel, at least one."""
+    nearest_equator = F.greatest(F.lit(0.0), row * height - 90.0, 90.0 - (row + 1) * height)
+    return F.greatest(F.floor(360.0 * F.cos(F.radians(nearest_equator)) / height), F.lit(1).cast("long"))
+
+
+def _in_row(lon: Column, cells: Column) -> Column:
+    return F.floor((lon + 180.0) / 360.0 * cells)
+
+
+def own_cell(df: DataFrame, size: str, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """Adds ``cy``/``cx``, the cell of each row in the grid of ``size`` km; rows without a position go."""
+    lat_c, lon_c = canonical_lat_lon(F.col(lat), F.col(lon))
+    height = F.col(size) / KM_PER_DEGREE
+    cells = _cells_in_row(F.col("cy"), height)
+    return (df.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+            .withColumn("cy", _row(lat_c, height)).withColumn("cx", F.pmod(_in_row(lon_c, cells), cells)))
+
+
+def covering_cells(df: DataFrame, radius: Column, size: str, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """A row for each cell (``cy``/``cx``) that may hold places within ``radius`` km."""
+    height = F.col(size) / KM_PER_DEGREE
+    reach = F.degrees(radius / EARTH_RADIUS_KM) + BOX_PAD_DEG
+    ratio = F.sin(F.radians(reach)) / F.cos(F.radians(F.col(lat)))
+    # Near a pole the circle crosses every meridian.
+    half = F.when(F.abs(F.col(lat)) + reach >= 90.0, 180.0).otherwise(F.degrees(F.asin(F.least(ratio, F.lit(1.0)))))
+    rows = F.sequence(F.greatest(_row(F.col(lat) - reach, height), F.lit(0).cast("long")),
+                      F.least(_row(F.col(lat) + reach, height), F.floor(F.lit(180.0) / height)))
+    cells = _cells_in_row(F.col("cy"), height)
+    first, last = _in_row(F.col(lon) - F.col("_half"), F.col("_cells")), _in_row(F.col(lon) + F.col("_half"), F.col("_cells"))
+    all_around = last - first + 1 >= F.col("_cells")
+    spans = F.sequence(F.when(all_around, 0).otherwise(first), F.when(all_around, F.col("_cells") - 1).otherwise(last))
+    return (df.withColumn("_half", half).withColumn("cy", F.explode(rows)).withColumn("_cells", cells)
+            .withColumn("cx", F.explode(spans)).withColumn("cx", F.pmod("cx", "_cells")).drop("_half", "_cells"))
+
+
+def fitting_size(radius: Column, sizes: Sequence[float]) -> Column:
+    """The smallest of ``sizes`` that is at least ``radius``, or the largest one."""
+    sizes = sorted(sizes)
+    fitting = F.lit(sizes[-1])
+    for size in reversed(sizes[:-1]):
+        fitting = F.when(radius <= size, size).otherwise(fitting)
+    return fitting
+
+
+def in_all_sizes(df: DataFrame, sizes: Sequence[float]) -> DataFrame:
+    """``df`` once for every cell size, in column ``size``."""
+    return df.withColumn("size", F.explode(F.array(*[F.lit(float(s)) for s in sizes])))
 
 
 def radius_join(points: DataFrame, places: DataFrame, radius, *,
@@ -107,56 +121,42 @@ def radius_join(points: DataFrame, places: DataFrame, radius, *,
                 point_lat: str = "lat", point_lon: str = "lon",
                 place_lat: str = "lat", place_lon: str = "lon",
                 extra_keys: Sequence[tuple[str, str]] = (),
-                cell_km: float | None = None,
+                cell_km: float | Sequence[float] | None = None,
                 salt: int = DEFAULT_SALT) -> DataFrame:
     """Pairs of ``points`` and ``places`` with distance <= radius (inclusive).
 
     ``radius`` is a number (km) or the name of a point column.  Points with a
     null or negative radius, and places without a position, give no pairs.
-    Extra equi-join keys are given as ``(point_column, place_column)``.  The
+    Extra equi-join keys are given as ``(point_column, place_column)``.
+    ``cell_km`` is one cell size or several; the default fits the radius.  The
     output holds every point column, every place column except its
     position (prefixed ``place_``) and ``distance_km``.
     """
     if isinstance(radius, str):
-        r = F.col(radius)
-        default_cell = 5.0
+        r, sizes = F.col(radius), CELL_SIZES_KM
     else:
-        r = F.lit(float(radius))
-        default_cell = max(float(radius), 0.5)
-    g, n = cell_grid(cell_km or default_cell)
-
-    pts = points.filter(r.isNotNull() & (r >= 0))
-    pts = point_cover(pts, r, g, n, point_lat, point_lon)
-    pls = place_cells(places, g, n, place_lat, place_lon)
-    pls = (pls.withColumnRenamed(place_lat, "place_lat")
-           .withColumnRenamed(place_lon, "place_lon"))
+        r, sizes = F.lit(float(radius)), (max(float(radius), LEAST_CELL_KM),)
+    if cell_km is not None:
+        sizes = tuple(cell_km) if isinstance(cell_km, Sequence) else (float(cell_km),)
+
+    pts = points.filter(r.isNotNull() & (r >= 0)).withColumn("_size", fitting_size(r, sizes))
+    pts = covering_cells(pts, r, "_size", point_lat, point_lon)
+    pls = own_cell(in_all_sizes(places.withColumnsRenamed({place_lat: "place_lat", place_lon: "place_lon"}), sizes),
+                   "size", "place_lat", "place_lon")
     # Place columns are renamed apart from the point columns so the join
     # condition and the output never depend on column lineage.
     pls = pls.select(*[F.col(c).alias(f"_pl_{c}") for c in pls.columns])
-    salt_keys = []
+    matches = [F.col("cy") == F.col("_pl_cy"), F.col("cx") == F.col("_pl_cx")]
+    if len(sizes) > 1:
+        matches.append(F.col("_size") == F.col("_pl_size"))
     if salt > 1:
         pts = pts.withColumn("_salt", F.pmod(F.xxhash64(*point_keys), F.lit(salt)))
-        pls = pls.withColumn("_pl__salt", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                               F.lit(salt - 1).cast("long"))))
-        salt_keys = ["_salt"]
-    wide = F.col("_ncells") > MAX_COVER_CELLS
-    narrow = _explode_cells(pts.filter(~wide), n)
-    bands = pts.filter(wide).withColumn("cy", F.explode(F.sequence(F.col("_y0"), F.col("_y1"))))
-    extra = [F.col(a) == F.col(f"_pl_{b}") for a, b in extra_keys]
-
-    def join(side, keys):
-        return side.join(pls, [F.col(k) == F.col(f"_pl_{k}") for k in keys] + extra, "inner")
-
-    joined = join(narrow, ["cy", "cx"] + salt_keys).unionByName(join(bands, ["cy"] + salt_keys),
-                                                                   allowMissingColumns=True)
+        pls = pls.withColumn("_pl_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long"))))
+        matches.append(F.col("_salt") == F.col("_pl_salt"))
+    matches += [F.col(a) == F.col(f"_pl_{b}") for a, b in extra_keys]
     dist = haversine_km(F.col(point_lat), F.col(point_lon), F.col("_pl_place_lat"), F.col("_pl_place_lon"))
-    internal = {"cy", "cx", "_salt"}
-    place_out = [F.col(f"_pl_{c}").alias(c) for c in places_columns(pls)
-                 if c not in internal and c not in points.columns]
-    return (joined.select(*[F.col(c) for c in points.columns], *place_out,
-                          dist.alias("distance_km"))
+    kept = [c for c in places.columns if c not in (place_lat, place_lon)] + ["place_lat", "place_lon"]
+    place_out = [F.col(f"_pl_{c}").alias(c) for c in kept if c not in points.columns]
+    return (pts.join(pls, matches)
+            .select(*[F.col(c) for c in points.columns], *place_out, dist.alias("distance_km"))
             .filter(F.col("distance_km") <= r))
-
-
-def places_columns(renamed: DataFrame) -> list[str]:
-    return [c[len("_pl_"):] for c in renamed.columns if c.startswith("_pl_")]

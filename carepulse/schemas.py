@@ -62,6 +62,11 @@ CHAT_REQUESTS = _struct([
 MODEL_REPLIES = _struct([("reply_id", L), ("kind", S), ("request_id", L), ("raw", S)])
 TRANSLATION_REPLIES = _struct([("reply_id", L), ("hpid", S), ("field", S), ("source", S), ("raw", S)])
 
+CLINIC_ANSWERS = _struct([
+    ("request_id", L), ("hpid", S), ("rank", I), ("name", S), ("address", S), ("language", S), ("tel", S),
+    ("lat", D), ("lon", D), ("distance_km", D), ("is_open", B), ("hours", HOURS),
+])
+
 TABLES = {
     "facilities": FACILITIES,
     "bed_status": BED_STATUS,
@@ -83,6 +88,13 @@ DIRECTORY_TEXT_FIELDS = [
 DIRECTORY_NUMBER_FIELDS = ["wgs84Lat", "wgs84Lon"]
 DIRECTORY_ITEM_FIELDS = DIRECTORY_TEXT_FIELDS + DIRECTORY_NUMBER_FIELDS + ["rnum"]
 
+# Full dump item fields (the 27-field layout), text but for the position.
+FULL_TEXT_FIELDS = ["hpid", "dutyName", "dutyAddr", "dutyDivNam", "dutyEryn", "dutyTel1", "dutyTel3",
+                    "dutyEtc", *HOUR_FIELDS, "rnum"]
+
+# Nearby lookup item fields; the distance in km is a number.
+NEARBY_TEXT_FIELDS = ["hpid", "dutyName", "dutyTel3"]
+
 # Bed feed item fields.
 BED_TEXT_FIELDS = ["hpid", "dutyName", "dutyTel3", "hvidate", "rnum"]
 

@@ -1,8 +1,9 @@
 """Landed feed pages: parsing, page status, run cut-off and item rows.
 
 Each fetched page is one row of ``feed_pages`` holding the response text.
-Pages are parsed with Spark's VARIANT type, which keeps the JSON type of
-every value, so the page rules can be applied exactly:
+Numbers are put in quotes first, so that they keep the text they were written
+in.  Pages are then parsed with Spark's VARIANT type, which tells objects, lists
+and booleans from text, so the page rules can be applied exactly:
 
 * a page is *failed* (no rows) when the text is not JSON, ``response.body``
   is not an object, an item is not an object, or a field cannot take its
@@ -13,8 +14,9 @@ every value, so the page rules can be applied exactly:
   elements, an object one item (``{}`` is one all-null row), anything else
   none;
 * text fields keep JSON strings exactly and take numbers and booleans as
-  their JSON text; number fields take numbers or numeric text; absent keys
-  and JSON null give null; unknown keys are ignored.
+  their JSON text; number fields take numbers or numeric text, and whole
+  number fields drop what follows the point; absent keys and JSON null give
+  null; unknown keys are ignored, and of a repeated key the last value counts.
 
 A run is one paging loop; only its usable prefix counts (see
 :func:`usable_pages`).
@@ -29,11 +31,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepulse import schemas
+from carepulse.functions.jsontext import accept_repeated_keys, as_number, parse_json
 from carepulse.session import materialize
 
 DIRECTORY = "directory"
 BEDS = "beds"
 DETAIL = "detail"
+FULL = "full"
+NEARBY = "nearby"
 
 PAGE_SIZE = {DIRECTORY: 1000, BEDS: 500}
 STOP_ON_SHORT = {DIRECTORY: False, BEDS: True}
@@ -42,16 +47,16 @@ ITEM_TEXT_FIELDS = {
     DIRECTORY: schemas.DIRECTORY_TEXT_FIELDS + ["rnum"],
     BEDS: schemas.BED_TEXT_FIELDS,
     DETAIL: schemas.DETAIL_FIELDS,
+    FULL: schemas.FULL_TEXT_FIELDS,
+    NEARBY: schemas.NEARBY_TEXT_FIELDS,
 }
-ITEM_DOUBLE_FIELDS = {DIRECTORY: schemas.DIRECTORY_NUMBER_FIELDS, BEDS: [], DETAIL: []}
-ITEM_INT_FIELDS = {DIRECTORY: [], BEDS: schemas.BED_COUNTERS, DETAIL: []}
+ITEM_DOUBLE_FIELDS = {DIRECTORY: schemas.DIRECTORY_NUMBER_FIELDS, BEDS: [], DETAIL: [],
+                      FULL: schemas.DIRECTORY_NUMBER_FIELDS, NEARBY: ["distance"]}
+ITEM_INT_FIELDS = {DIRECTORY: [], BEDS: schemas.BED_COUNTERS, DETAIL: [], FULL: [], NEARBY: []}
 
 _ENVELOPE_TEXT = ["$.response.header.resultCode", "$.response.header.resultMsg"]
 _BODY_INTS = ["$.numOfRows", "$.pageNo", "$.totalCount"]
 
-_NUMERIC_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
-
-
 def _type_of(v: Column, path: str) -> Column:
     """Variant type name at ``path`` (OBJECT<..>, ARRAY<..>, STRING, ...); null if absent."""
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
@@ -74,9 +79,8 @@ def _bad_text(v: Column, path: str) -> Column:
 
 def _bad_number(v: Column, path: str, to: str) -> Column:
     t = _type_of(v, path)
-    ok = (t.isNull() | (t == "VOID") | t.rlike(_NUMERIC_TYPES)
-          | ((t == "STRING") & F.try_variant_get(v, path, to).isNotNull()))
-    return ~F.coalesce(ok, F.lit(False))
+    text = F.when(t == "STRING", F.try_variant_get(v, path, "string"))
+    return ~F.coalesce(t.isNull() | (t == "VOID") | as_number(text, to).isNotNull(), F.lit(False))
 
 
 def _any(conds: Sequence[Column]) -> Column:
@@ -107,7 +111,7 @@ def _item_bad(entry: Column, kind: str) -> Column:
         for f in fields:
             t = _flat_field_type(schema, f)
             fast.append((t == "BOOLEAN")
-                        | ((t == "STRING") & F.try_variant_get(item, f"$.{f}", to).isNull()))
+                        | ((t == "STRING") & as_number(_text(item, f), to).isNull()))
     return (~is_object) | F.when(nested, slow).otherwise(_any(fast))
 
 
@@ -123,8 +127,9 @@ def parse_pages(pages: DataFrame, kind: str) -> DataFrame:
                 .when(_is_object(x), F.array(x))
                 .otherwise(F.array().cast("array<variant>")))
 
+    accept_repeated_keys(pages.sparkSession)
     staged = (pages
-              .withColumn("_v", F.try_parse_json("raw"))
+              .withColumn("_v", parse_json("raw"))
               .withColumn("_body", F.variant_get("_v", "$.response.body", "variant"))
               .withColumn("_iv", F.variant_get("_body", "$.items", "variant"))
               .withColumn("_it", F.variant_get("_iv", "$.item", "variant")))
@@ -144,19 +149,20 @@ def parse_pages(pages: DataFrame, kind: str) -> DataFrame:
             .withColumn("n_items", F.size("_items"))
             .withColumn("result_code", F.when(~F.col("failed"), F.try_variant_get(
                 "_v", "$.response.header.resultCode", "string")))
-            .withColumn("total_count", F.when(~F.col("failed"), F.try_variant_get(
-                "_body", "$.totalCount", "int")))
+            .withColumn("total_count", F.when(~F.col("failed"), as_number(_text(F.col("_body"), "totalCount"), "int")))
             .drop("_body", "_iv", "_it", "_v"))
 
 
 def page_status(pages: DataFrame, kind: str) -> DataFrame:
-    """One row per page of ``kind`` with failed/empty flags and item count.
+    """One row per page of ``kind`` with failed/empty flags, item count and typed ``_items``.
 
     A landed file is often one row group, which a single task would parse;
     parsing costs far more than dealing the page texts out by id once.
     """
     parsed = parse_pages(pages.filter(F.col("feed") == kind).repartition("page_id"), kind)
-    return parsed.withColumn("empty", ~F.col("failed") & (F.col("n_items") == 0)).drop("raw")
+    typed = F.transform("_items", lambda item: F.struct(*_fields(item, kind)))
+    return (parsed.withColumn("empty", ~F.col("failed") & (F.col("n_items") == 0))
+            .withColumn("_items", typed).drop("raw"))
 
 
 def run_bounds(status: DataFrame, kind: str) -> DataFrame:
@@ -183,7 +189,11 @@ def usable_status(status: DataFrame, kind: str) -> DataFrame:
     holds fewer items than a full page.  The page status is stored first, so
     the run bounds and everything after them read parsed pages.
     """
-    status = materialize(status, "pages")
+    return with_usable(materialize(status, "pages"), kind)
+
+
+def with_usable(status: DataFrame, kind: str) -> DataFrame:
+    """:func:`usable_status` of page status that is stored already."""
     bounds = run_bounds(status, kind)
     usable = ((F.col("stop_page").isNull() | (F.col("page_no") < F.col("stop_page")))
               & (F.col("short_page").isNull() | (F.col("page_no") <= F.col("short_page"))))
@@ -198,23 +208,22 @@ def _text(item: Column, f: str) -> Column:
     return F.try_variant_get(item, f"$.{f}", "string")
 
 
-def explode_items(status: DataFrame, kind: str) -> DataFrame:
-    """Item rows (``pos`` 1-based) of parsed pages with typed fields.
+def _fields(item: Column, kind: str) -> list[Column]:
+    """The typed fields of an item variant."""
+    return ([_text(item, f).alias(f) for f in ITEM_TEXT_FIELDS[kind]]
+            + [as_number(_text(item, f), "double").alias(f) for f in ITEM_DOUBLE_FIELDS[kind]]
+            + [as_number(_text(item, f), "int").alias(f) for f in ITEM_INT_FIELDS[kind]])
+
+
+def explode_items(status: DataFrame) -> DataFrame:
+    """Item rows (``pos`` 1-based) of parsed pages.
 
     For the inner form of ``posexplode`` Spark adds a filter on the item list
     below it, which parses every page again; the outer form has none.
     """
     rows = status.select("*", F.posexplode_outer("_items").alias("_pos", "_item")).filter("_pos IS NOT NULL")
-    item = F.col("_item")
-    cols = [(F.col("_pos") + 1).cast("int").alias("pos")]
-    for f in ITEM_TEXT_FIELDS[kind]:
-        cols.append(_text(item, f).alias(f))
-    for f in ITEM_DOUBLE_FIELDS[kind]:
-        cols.append(F.try_variant_get(item, f"$.{f}", "double").alias(f))
-    for f in ITEM_INT_FIELDS[kind]:
-        cols.append(F.try_variant_get(item, f"$.{f}", "int").alias(f))
     keep = [c for c in status.columns if not c.startswith("_")]
-    return rows.select(*keep, *cols)
+    return rows.select(*keep, (F.col("_pos") + 1).cast("int").alias("pos"), "_item.*")
 
 
 DIRECTORY_ITEM_COLUMNS = (["page_id", "run_id", "qd", "page_no", "pos", "result_code", "total_count"]
@@ -224,7 +233,7 @@ DIRECTORY_ITEM_COLUMNS = (["page_id", "run_id", "qd", "page_no", "pos", "result_
 
 def feed_items(pages: DataFrame, kind: str = DIRECTORY) -> DataFrame:
     """Every item of every non-failed page of ``kind`` (no run cut-off)."""
-    items = explode_items(page_status(pages, kind), kind)
+    items = explode_items(page_status(pages, kind))
     if kind == DIRECTORY:
         return items.select(*DIRECTORY_ITEM_COLUMNS)
     return items
@@ -232,4 +241,4 @@ def feed_items(pages: DataFrame, kind: str = DIRECTORY) -> DataFrame:
 
 def usable_items(pages: DataFrame, kind: str) -> DataFrame:
     """Items of usable pages, with ``run_start`` for ordering."""
-    return explode_items(usable_pages(pages, kind), kind)
+    return explode_items(usable_pages(pages, kind))
