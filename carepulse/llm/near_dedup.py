@@ -24,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm.components import connected_components
 from carepulse.llm.tables import ROW_KEY, as_files, keep_rows, read_corpus, with_row_key
 from carepulse.llm.words import mix, text_chunks, word_hashes, word_starts
+from carepulse.operators.components import connected_components
 from carepulse.session import materialize
 
 SHINGLE_WORDS = 4
@@ -34,9 +34,10 @@ PIPELINE_SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
 HASHES = 64
 TREES = 12
+TURNS = (range(1), range(1, 4), range(4, TREES))
 BRANCHED_ABOVE = 256
 SMALL_NODE = 1024
-MEMBER_SHINGLES = 1 << 16
+MEMBER_SHINGLES = 1 << 13
 BRANCHES = 3
 BRANCH_TOKENS = 4
 PAIRS_AT_ONCE = 1 << 16
@@ -201,15 +202,16 @@ def _size():
     return F.greatest(F.count("*"), F.ceil(F.sum("n_shingles") / MEMBER_SHINGLES)).alias("size")
 
 
-def _leaves(members: DataFrame, tokens: DataFrame, limit: int, level: int) -> DataFrame:
+def _leaves(members: DataFrame, tokens: DataFrame, limit: int, level: int, earlier: int = 0) -> DataFrame:
     """Members of small nodes, and of the child nodes that take the place of large ones.
 
     ``level`` counts how often the nodes were branched before.
-    ``branched`` has a bit for every tree whose root node of this document was large.
+    ``branched`` has a bit for every tree whose root node of this document was
+    large, and for the ``earlier`` trees, whose nodes aren't known any more.
     """
     sizes = members.groupBy("node").agg(_size(), F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
     large = F.col("size") > limit
-    bit = F.when(large, F.pow(F.lit(2), "tree").cast("int")).otherwise(0) if level == 0 else F.lit(2**TREES - 1)
+    bit = F.when(large, F.pow(F.lit(2), "tree").cast("int")).otherwise(0).bitwiseOR(F.lit(2**earlier - 1)) if level == 0 else F.lit(2**TREES - 1)
     by_set = (members.join(sizes.select("node", "size"), "node").groupBy("set_id", "label")
               .agg(F.bit_or(bit).alias("branched"), F.collect_list(F.struct("tree", "node", large.alias("large"))).alias("nodes"))
               .join(tokens, "set_id"))
@@ -234,35 +236,51 @@ def _split(leaves: DataFrame, large: DataFrame) -> DataFrame:
             .unionByName(heads.withColumn("block", F.xxhash64("node", "part")).drop("parts", "head", "part")))
 
 
+def _compare(docs: DataFrame, tokens: DataFrame, blocks: DataFrame, width: int) -> DataFrame | None:
+    """Links between the members of each block, confirmed on the full sets; None where nothing is alike."""
+    alike = materialize(_in_blocks(blocks.select("block", "set_id", "label", "n_shingles", "tree", "branched", "tokens"),
+                                   _alike, "block long, set_id long, label long"), "alike")
+    if alike.isEmpty():
+        return None
+    rows = tokens.join(alike.select("set_id").distinct(), "set_id", "left_semi").select(*ROW_KEY)
+    sets = materialize(keep_rows(docs, rows).select("text").mapInArrow(_set_rows(width), "set_id long, shingles binary"), "sets")
+    return materialize(_in_blocks(alike.join(sets, "set_id"), _confirmed, "a long, b long"), "links")
+
+
+def _labelled(members: DataFrame, labels: DataFrame | None) -> DataFrame:
+    if labels is None:
+        return members.withColumn("label", F.col("set_id"))
+    return members.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+
+
 def similarity_links(docs: DataFrame, signatures: DataFrame, width: int) -> DataFrame:
     """``set_id`` and ``label``: the component of every shingle set that has a link.
 
     ``signatures`` is the stored table of :func:`signature_table`.
     """
     # Equal sets have equal tokens, so any row of a set stands for it.
-    tokens = materialize(signatures.filter("set_id IS NOT NULL").select("set_id", "n_shingles", "tokens").distinct(), "tokens")
-    trees = [F.struct(F.lit(t).alias("tree"), _node(F.lit(t), F.get("tokens", F.lit(t))).alias("node")) for t in range(TREES)]
-    members = tokens.select("set_id", F.col("set_id").alias("label"), "n_shingles", F.inline(F.array(*trees)))
-    links, growth = [], 1
-    while True:
-        limit = SMALL_NODE * growth
-        leaves = materialize(_leaves(members, tokens, BRANCHED_ABOVE * growth, len(links)), "leaves")
-        large = materialize(leaves.groupBy("node").agg(_size(), F.min("set_id").alias("head")).filter(F.col("size") > limit)
-                            .select("node", "head", F.ceil(F.col("size") / limit).alias("parts")), "large")
-        done = large.isEmpty()
-        blocks = leaves.withColumn("block", F.col("node")) if done else _split(leaves, large)
-        alike = materialize(_in_blocks(blocks.select("block", "set_id", "label", "n_shingles", "tree", "branched", "tokens"),
-                                       _alike, "block long, set_id long, label long"), "alike")
-        rows = (signatures.join(alike.select("set_id").distinct(), "set_id")
-                .groupBy("set_id").agg(F.min(F.struct(*ROW_KEY)).alias("row")).select("row.*"))
-        sets = materialize(keep_rows(docs, rows).select("text").mapInArrow(_set_rows(width), "set_id long, shingles binary"), "sets")
-        links.append(materialize(_in_blocks(alike.join(sets, "set_id"), _confirmed, "a long, b long"), "links"))
-        labels = connected_components(reduce(DataFrame.union, links))
-        if done:
-            return labels
-        members = (leaves.drop("label", "tokens", "branched").join(large.select("node"), "node").join(labels, "set_id", "left")
-                   .withColumn("label", F.coalesce("label", "set_id")))
-        growth *= 2
+    row = F.min(F.struct(*ROW_KEY, "n_shingles", "tokens")).alias("row")
+    tokens = materialize(signatures.filter("set_id IS NOT NULL").groupBy("set_id").agg(row).select("set_id", "row.*"), "tokens")
+    links, labels = [], None
+    for turn in TURNS:
+        trees = [F.struct(F.lit(t).alias("tree"), _node(F.lit(t), F.get("tokens", F.lit(t))).alias("node")) for t in turn]
+        members = _labelled(tokens, labels).select("set_id", "label", "n_shingles", F.inline(F.array(*trees)))
+        level = 0
+        while True:
+            limit = SMALL_NODE << level
+            leaves = materialize(_leaves(members, tokens, BRANCHED_ABOVE << level, level, turn[0]), "leaves")
+            large = materialize(leaves.groupBy("node").agg(_size(), F.min("set_id").alias("head")).filter(F.col("size") > limit)
+                                .select("node", "head", F.ceil(F.col("size") / limit).alias("parts")), "large")
+            done = large.isEmpty()
+            found = _compare(docs, tokens, leaves.withColumn("block", F.col("node")) if done else _split(leaves, large), width)
+            if found is not None:
+                links.append(found)
+                labels = connected_components(reduce(DataFrame.union, links)).withColumnRenamed("id", "set_id")
+            if done:
+                break
+            members = _labelled(leaves.drop("label", "tokens", "branched").join(large.select("node"), "node"), labels)
+            level += 1
+    return labels if labels is not None else tokens.select("set_id", F.col("set_id").alias("label")).limit(0)
 
 
 def signature_table(docs: DataFrame, width: int) -> DataFrame:

@@ -9,10 +9,12 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from carepulse.llm import bpe, components, exact_dedup, language_model, mixture, near_dedup, quality, toxicity, warc
+from carepulse.llm import bpe, exact_dedup, language_model, mixture, near_dedup, quality, toxicity, warc
 from carepulse.llm.fingerprints import edited_passages, fingerprint, likeness
 from carepulse.llm.token_counts import count_document_tokens
 from carepulse.llm.words import LOWER
+from carepulse.operators import components
+from carepulse.session import materialize
 
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, folded string"
@@ -99,7 +101,8 @@ def test_deep_nodes_keep_similar_pairs(spark):
     members = tokens.select("set_id", F.col("set_id").alias("label"), "n_shingles", F.lit(0).alias("tree"),
                             F.floor(F.col("set_id") / 2).alias("node"))
     for level in range(3):
-        members = near_dedup._leaves(members, tokens, 1, level).drop("branched", "tokens").localCheckpoint()
+        members = near_dedup._leaves(members, tokens, 1, level).drop("branched", "tokens")
+        members = materialize(members)
     together = members.groupBy("node").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).filter("a != b")
     # Three children at every level would keep half of the pairs.
     assert together.select("a").distinct().count() >= 0.65 * pairs
