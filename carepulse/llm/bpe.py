@@ -137,11 +137,11 @@ class Codec:
         run_start = np.maximum.accumulate(np.where(linked, 0, position))
         return at[(position - run_start) % 2 == 0]
 
-    def encode_batch(self, texts: list[str]) -> list[list[int]]:
-        """The token ids of each text."""
+    def encode_batch(self, texts: list[str], special: bool = True) -> list[list[int]]:
+        """The token ids of each text; without ``special`` the names of special tokens are ordinary text."""
         split = []
         for text in texts:
-            parts = self.special_split.split(text) if self.special_split else [text]
+            parts = self.special_split.split(text) if special and self.special_split else [text]
             words: list[str] = []
             for i, part in enumerate(parts):
                 words += [part] if i % 2 else SPLIT.findall(part)
@@ -185,11 +185,11 @@ def text_parts(column: pa.Array, limit: int = 2 << 20) -> Iterator[tuple[int, li
         yield first, held
 
 
-def _token_rows(batches: Iterator[pa.RecordBatch], codec: Codec) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+def _token_rows(batches: Iterator[pa.RecordBatch], codec: Codec, special: bool = True) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """(document ids, row offsets, token ids of all rows) of parts of the batches."""
     for batch in batches:
         for first, texts in text_parts(batch.column("text")):
-            lists = codec.encode_batch(texts)
+            lists = codec.encode_batch(texts, special)
             ends = np.cumsum([0, *map(len, lists)])
             yield (batch.column("doc_id").slice(first, len(texts)), ends,
                    np.fromiter(chain.from_iterable(lists), np.int32, ends[-1]))
@@ -214,8 +214,9 @@ def encoded_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 def packed_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id`` and ``ids`` as :func:`encoded_documents`, packed as 16-bit little-endian integers.
 
-    This is the layout of flat token files.  Vocabularies of more than 65,536
-    tokens are an error.
+    This is the layout of flat token files, where a special token ends each
+    document, so its name in a text is ordinary text.  Vocabularies of more than
+    65,536 tokens are an error.
     """
     spec = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -223,7 +224,7 @@ def packed_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
         codec = codec_for(spec.value)
         if max(codec.token_bytes) >= 1 << 16:
             raise ValueError("the vocabulary has ids of more than 16 bits")
-        for doc_ids, ends, ids in _token_rows(batches, codec):
+        for doc_ids, ends, ids in _token_rows(batches, codec, special=False):
             packed = pa.Array.from_buffers(pa.binary(), len(doc_ids), [
                 None, pa.py_buffer((2 * ends).astype(np.int32)), pa.py_buffer(ids.astype("<u2"))])
             yield pa.RecordBatch.from_pydict({"doc_id": doc_ids, "ids": packed})

@@ -76,15 +76,16 @@ def piece_ends(text: str) -> np.ndarray:
     return np.cumsum([len(p) for p in PRE_TOKEN.findall(text)], dtype=np.int64)
 
 
-def resynchronised(text: str, ends: np.ndarray, next_start: int) -> int | None:
+def resynchronised(text: str, next_start: int) -> int | None:
     """First boundary that ``text`` and its rest from ``next_start`` on have in common.
 
-    The last pre-token of a chunk may go on behind it and doesn't count.
+    The last pre-token of a chunk may go on behind it and doesn't count.  How
+    white space splits depends on what follows, so a text is never cut behind it.
     """
+    ends = piece_ends(text)
     ours = ends[(ends >= next_start) & (ends < len(text))]
     theirs = np.r_[0, piece_ends(text[next_start:])] + next_start
-    common = np.intersect1d(ours, theirs[theirs < len(text)])
-    return int(common[0]) if len(common) else None
+    return next((at for at in np.intersect1d(ours, theirs).tolist() if not text[at - 1].isspace()), None)
 
 
 def _cut(chunk: int, overlap: int):
@@ -101,37 +102,24 @@ def _cut(chunk: int, overlap: int):
 
 
 def _pre_tokenise(chunk: int):
-    """Adds ``ends`` of the pre-tokens and ``stop``, where the next chunk takes over (null if nowhere)."""
+    """Adds ``stop``, where the next chunk takes over (null if nowhere)."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends, stops = [], []
-            for text, last in zip(batch.column("text").to_pylist(), batch.column("last").to_pylist(), strict=True):
-                found = piece_ends(text)
-                stops.append(len(text) if last else resynchronised(text, found, chunk))
-                ends.append(found[found <= (stops[-1] or 0)].astype(np.int32))
-            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in batch.schema.names} | {
-                "ends": pa.array(ends, pa.list_(pa.int32())), "stop": pa.array(stops, pa.int32())})
+            stops = [len(text) if last else resynchronised(text, chunk)
+                     for text, last in zip(batch.column("text").to_pylist(), batch.column("last").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in batch.schema.names} | {"stop": pa.array(stops, pa.int32())})
     return split
 
 
 def _encoded(rank_file):
-    """Packed ids of whole texts, or of the pieces between ``start`` and ``stop`` where texts are chunks."""
+    """Packed ids of whole texts, or of stitched chunks, which split as they do in their text."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = tables_for(rank_file.value)[0].__getitem__
         for batch in batches:
-            chunks = "ends" in batch.schema.names
             for first, texts in text_parts(batch.column("text")):
                 part = batch.slice(first, len(texts))
-                if chunks:
-                    split = []
-                    for text, start, ends in zip(texts, part.column("start").to_pylist(), part.column("ends").to_pylist(), strict=True):
-                        cuts = [start, *ends[int(np.searchsorted(ends, start, "right")):]]
-                        split.append([text[a:b] for a, b in zip(cuts, cuts[1:])])
-                else:
-                    split = map(PRE_TOKEN.findall, texts)
-                yield pa.RecordBatch.from_pydict({c: part.column(c) for c in ("doc_id", *ROW_KEY)} | {
-                    "chunk": part.column("chunk") if chunks else pa.array(np.zeros(len(texts), np.int32)),
-                    "ids": pa.array([b"".join(map(ids_of, pieces)) for pieces in split], pa.binary())})
+                yield pa.RecordBatch.from_pydict({c: part.column(c) for c in ("doc_id", *ROW_KEY, "chunk")} | {
+                    "ids": pa.array([b"".join(map(ids_of, PRE_TOKEN.findall(text))) for text in texts], pa.binary())})
     return encode
 
 
@@ -153,17 +141,18 @@ def encode_chunks(docs: DataFrame, rank_file: bytes, chunk: int = CHUNK_CHARS, o
         with_row_key(docs.filter(long), "doc_id", "text")
         .mapInArrow(_cut(chunk, overlap), f"{_KEYS}, chunk int, last boolean, text string")
         .repartition(*ROW_KEY, "chunk")
-        .mapInArrow(_pre_tokenise(chunk), f"{_KEYS}, chunk int, last boolean, text string, ends array<int>, stop int"), "chunks")
+        .mapInArrow(_pre_tokenise(chunk), f"{_KEYS}, chunk int, last boolean, text string, stop int"), "chunks")
     unstitched = materialize(chunks.filter("stop IS NULL").select(*ROW_KEY).distinct(), "unstitched")
     starts = chunks.select(*ROW_KEY, (F.col("chunk") + 1).alias("chunk"), (F.col("stop") - chunk).alias("start"))
     stitched = (chunks.join(unstitched, ROW_KEY, "left_anti").join(starts, [*ROW_KEY, "chunk"], "left")
-                .select("doc_id", *ROW_KEY, "chunk", "text", "ends", F.coalesce("start", F.lit(0)).alias("start")))
+                .withColumn("start", F.coalesce("start", F.lit(0)))
+                .select("doc_id", *ROW_KEY, "chunk", F.substr("text", F.col("start") + 1, F.col("stop") - F.col("start")).alias("text")))
     schema = f"{_KEYS}, chunk int, ids binary"
     whole = [with_row_key(docs.filter(~long), "doc_id", "text")]
     if not unstitched.isEmpty():
         whole.append(with_row_key(keep_rows(docs, unstitched), "doc_id", "text"))
     undivided = whole[0] if len(whole) == 1 else whole[0].union(whole[1])
-    return undivided.mapInArrow(_encoded(ranks), schema), stitched.mapInArrow(_encoded(ranks), schema)
+    return undivided.withColumn("chunk", F.lit(0)).mapInArrow(_encoded(ranks), schema), stitched.mapInArrow(_encoded(ranks), schema)
 
 
 def _digests(rank_file):

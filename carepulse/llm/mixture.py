@@ -69,10 +69,10 @@ def source_targets(sizes: DataFrame) -> DataFrame:
               .withColumn("budget", F.sum("source_size").over(Window.partitionBy()))
               .withColumn("level", (F.col("budget") - MAX_REPEATS * F.coalesce(F.sum("source_size").over(earlier), F.lit(0)))
                           / F.sum("weight").over(onwards)))
-    # The budget is spent at the first level that its source can still fill.
+    # The budget is spent at the first level, in that order, that its source can still fill.
     fills = F.col("level") * F.col("weight") <= MAX_REPEATS * F.col("source_size")
-    end = F.min(F.when(fills, F.struct(F.col("source_size") / F.col("weight"), F.col("level")))).over(
-        Window.partitionBy())["level"]
+    place = F.struct(F.col("source_size") / F.col("weight"), "weight", F.col("source").isNull(), "source", "level")
+    end = F.min(F.when(fills, place)).over(Window.partitionBy())["level"]
     return ranked.withColumn("end_time", end).select(
         "source", "source_size", "weight", "budget",
         F.least(F.col("end_time") * F.col("weight"), (MAX_REPEATS * F.col("source_size")).cast("double")).alias("target"))

@@ -141,6 +141,29 @@ def test_mixture_meets_targets(docs, none, rows):
     assert mixture.mix_sources(none).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [(10, 20, 100), (30, 60, 90), (1, 500, 2, 40, 40), (7, 7)])
+def test_source_targets_equal_step_by_step_sharing(spark, sizes):
+    rows = [(f"s{k}", n) for k, n in enumerate(sizes)]
+    found = {r.source: r.target for r in mixture.source_targets(spark.createDataFrame(rows, "source string, size long")).collect()}
+    left, open_sources, wanted = sum(sizes), {s: k % 3 + 1 for k, (s, _) in enumerate(rows)}, {}
+    while open_sources:
+        share = {s: left * w / sum(open_sources.values()) for s, w in open_sources.items()}
+        full = [s for s in open_sources if share[s] > 3 * dict(rows)[s]]
+        wanted |= {s: 3 * dict(rows)[s] for s in full} if full else share
+        left -= sum(3 * dict(rows)[s] for s in full)
+        open_sources = {s: w for s, w in open_sources.items() if full and s not in full}
+    assert found == pytest.approx(wanted) and sum(found.values()) == pytest.approx(sum(sizes))
+
+
+def test_token_files_keep_one_end_per_document(spark):
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "plain"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    codec = bpe.Codec(bpe.read_vocabulary())
+    for r in bpe.packed_documents(docs, bpe.read_vocabulary()).collect():
+        ids = np.frombuffer(r.ids, "<u2").tolist()
+        assert codec.decode(ids) == texts[r.doc_id] and 50256 not in ids
+
+
 def test_encoder_equals_library(docs, rows):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
@@ -217,6 +240,15 @@ def test_quality_keeps_clean_text_of_rare_languages(spark):
     assert not any(found[2000 + k] for k in range(5))
 
 
+def test_quality_rejects_junk_that_is_alone_in_its_language(spark):
+    # Made-up junk: the only texts of their languages.
+    rows = [(k, made_text(k, 80), "en") for k in range(300)] + [(1000 + k, "$$$ ### " * 40, "xx") for k in range(3)] + [(1003, "$$$ ### " * 40, "en")]
+    labels = spark.createDataFrame([(k, 1) for k in range(250)], "doc_id long, quality int")
+    found = {r.doc_id: r.kept for r in quality.classify_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect()}
+    assert not any(found[1000 + k] for k in range(4))
+    assert sum(found[k] for k in range(300)) >= 297
+
+
 def test_forward_recursion_sums_all_paths():
     totals = np.arange(1.0, language_model.CLASSES + 1)
     model = language_model.HiddenStates.initial(totals)
