@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse import schemas
@@ -135,21 +135,26 @@ def facility_export(facilities: DataFrame, *more: str) -> DataFrame:
 
 
 def paginate(df: DataFrame, order_by: str, page_no: int = 3, size: int = 1000) -> DataFrame:
-    """One 1-based page of ``df`` in the total order ``order_by``, with the total count.
+    """One 1-based page of ``df`` in the order of the key ``order_by``, with the total count.
 
-    The rank is computed by a global sort (range partitioned, no single-task
-    window) and the page is a range filter on it.
+    The keys alone are ranged and counted first.  The counts tell which ranges
+    hold the page, and only rows between their bounds are read, sorted and
+    numbered, so the last page costs no more than the first.  ``order_by`` has
+    no nulls and no repeats.
     """
-    from pyspark.sql import Window
-    # The total is a scalar subquery: one partial count per task, no join.
-    total = df.select(F.count(F.lit(1))).scalar()
-    lo = (page_no - 1) * size + 1
-    # offset/limit over a sorted frame keeps only the requested rows (a top-k
-    # per task); numbering then runs over at most ``size`` rows.
-    page = df.orderBy(order_by).offset(lo - 1).limit(size)
-    w = Window.orderBy(order_by)
-    return (page.withColumn("position", (F.row_number().over(w) + F.lit(lo - 1)).cast("long"))
-            .withColumn("total_count", total))
+    ranges = (df.select(order_by).repartitionByRange(order_by).groupBy(F.spark_partition_id())
+              .agg(F.count("*").alias("n"), F.min(order_by).alias("low"), F.max(order_by).alias("high"))
+              .orderBy("low").collect())
+    before, held = 0, []
+    for r in ranges:
+        if before < page_no * size and before + r.n > (page_no - 1) * size:
+            held.append((before, r))
+        before += r.n
+    near = df.filter(F.col(order_by).between(held[0][1].low, held[-1][1].high)) if held else df.limit(0)
+    skipped = (page_no - 1) * size - held[0][0] if held else 0
+    page = near.orderBy(order_by).offset(skipped).limit(size)
+    position = F.row_number().over(Window.orderBy(order_by)) + F.lit((page_no - 1) * size)
+    return page.withColumn("position", position.cast("long")).withColumn("total_count", F.lit(before).cast("long"))
 
 
 def truncate(facilities: DataFrame) -> DataFrame:

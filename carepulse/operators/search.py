@@ -118,6 +118,16 @@ def clinic_demand_gaps(requests: DataFrame, facilities: DataFrame) -> DataFrame:
                  F.count_if(~F.col("any_open")).alias("n_all_closed")))
 
 
+CLINIC_POINT_KEYS = ["lat", "lng", "department"]
+
+
+def clinic_pairs(points: DataFrame, facilities: DataFrame, radius_km: float = CLINIC_RADIUS_KM) -> DataFrame:
+    """Facilities with each point's department within ``radius_km`` of it."""
+    places = department_places(facilities).select("hpid", "code", "lat", "lon")
+    return radius_join(points, places, radius_km, point_keys=CLINIC_POINT_KEYS, point_lat="lat", point_lon="lng",
+                       extra_keys=[("department", "code")])
+
+
 def clinic_answers(probes: DataFrame, facilities: DataFrame,
                    radius_km: float = CLINIC_RADIUS_KM) -> DataFrame:
     """Answers for already-normalized clinic probes (used by batch and stream).
@@ -125,11 +135,9 @@ def clinic_answers(probes: DataFrame, facilities: DataFrame,
     Only ids, positions and codes go through the radius join and the
     ranking; names, addresses, phones and hours are joined by id at the end.
     """
-    point_keys = ["lat", "lng", "department"]
+    point_keys = CLINIC_POINT_KEYS
     points = search_points(probes, point_keys)
-    places = department_places(facilities).select("hpid", "code", "lat", "lon")
-    ranked = _point_ranked(points, places, radius_km, point_keys,
-                           extra_keys=[("department", "code")])
+    ranked = rank_by_distance(clinic_pairs(points, facilities, radius_km), point_keys)
     attrs = facilities.select("hpid", F.col("name").alias("_name"), "name_en", "addr", "addr_en", "tel",
                               F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), "hours")
     return (join_back(probes.select("request_id", "lat", "lng", "department", "language", "at"),
@@ -168,22 +176,30 @@ def emergency_room_search(requests: DataFrame, facilities: DataFrame,
                 "distance_km"))
 
 
-def bed_candidates(probes: DataFrame, facilities: DataFrame, bed_status: DataFrame) -> DataFrame:
-    """ERs within each probe's own ``radius_km`` that have a bed-status row.
+BED_POINT_KEYS = ["lat", "lng", "radius_km"]
 
-    Returns request_id, hpid, rank, the bed row's name, er_tel, updated_at
-    and beds, and distance_km.  Ranking runs per distinct (point, radius).
+
+def point_bed_candidates(points: DataFrame, facilities: DataFrame, bed_status: DataFrame) -> DataFrame:
+    """ERs within ``radius_km`` of each point that have a bed-status row, ranked by distance.
+
+    Keeps every point column and adds hpid, rank, the bed row's name, er_tel,
+    updated_at and beds, and distance_km.
     """
-    point_keys = ["lat", "lng", "radius_km"]
-    points = search_points(probes.filter(F.col("radius_km").isNotNull()), point_keys)
     ers = emergency_rooms(facilities).select("hpid", "lat", "lon")
-    beds = bed_status.select("hpid", F.col("name").alias("bed_name"), "er_tel", "updated_at", "beds")
-    places = ers.join(beds, "hpid", "inner")
-    ranked = _point_ranked(points, places, "radius_km", point_keys)
-    return (join_back(probes.select("request_id", *point_keys), ranked, points, point_keys)
-            .select("request_id", "hpid", F.col("rank").cast("int").alias("rank"),
-                    F.col("bed_name").alias("name"), "er_tel", "updated_at", "beds",
-                    "distance_km"))
+    places = ers.join(bed_status.select("hpid", "name", "er_tel", "updated_at", "beds"), "hpid", "inner")
+    return _point_ranked(points, places, "radius_km", BED_POINT_KEYS).withColumn("rank", F.col("rank").cast("int"))
+
+
+def bed_points(probes: DataFrame) -> DataFrame:
+    """Distinct points and radii of bed searches, with their request counts."""
+    return search_points(probes.filter(F.col("radius_km").isNotNull()), BED_POINT_KEYS)
+
+
+def bed_candidates(probes: DataFrame, facilities: DataFrame, bed_status: DataFrame) -> DataFrame:
+    """:func:`point_bed_candidates` of every probe's point and radius, by request_id."""
+    points = bed_points(probes)
+    return (join_back(probes.select("request_id", *BED_POINT_KEYS), point_bed_candidates(points, facilities, bed_status), points, BED_POINT_KEYS)
+            .select("request_id", "hpid", "rank", "name", "er_tel", "updated_at", "beds", "distance_km"))
 
 
 def emergency_bed_search(requests: DataFrame, facilities: DataFrame,
@@ -193,43 +209,43 @@ def emergency_bed_search(requests: DataFrame, facilities: DataFrame,
                           facilities, bed_status)
 
 
-def recommend_emergency_room(candidates: DataFrame, probes: DataFrame) -> DataFrame:
-    """One ER per request, weighing free general ER beds against distance.
+def choose_emergency_room(candidates: DataFrame, keys) -> DataFrame:
+    """One ER per group of candidates, weighing free general ER beds against distance.
 
     ``free_beds = max(coalesce(hvec, 0), 0)`` (a missing counter struct gives
     0) and ``score = free_beds / (1 + distance_km)``; the highest score wins,
-    ties go to the nearer room (6 places), then the smaller id.  The reason
-    is a templated sentence in English for language exactly 'en', otherwise
-    Korean.
+    ties go to the nearer room (6 places), then the smaller id.
     """
     free = F.greatest(F.coalesce(F.col("beds.hvec"), F.lit(0)), F.lit(0))
     scored = (candidates.withColumn("free_beds", free.cast("int"))
               .withColumn("score", F.col("free_beds") / (1.0 + F.col("distance_km"))))
-    # min_by over a lexicographic key is a hash aggregate with partial
-    # aggregation, so a request with many candidates never sorts in one task.
-    key = F.struct((-F.col("score")).alias("s"), micro_km("distance_km").alias("d"),
-                   F.col("hpid").alias("h"))
-    best = (scored.groupBy("request_id")
-            .agg(F.min_by(F.struct("hpid", "distance_km", "free_beds", "score"), key).alias("b"))
-            .select("request_id", "b.*"))
+    key = F.struct((-F.col("score")).alias("s"), micro_km("distance_km").alias("d"), F.col("hpid").alias("h"))
+    return (scored.groupBy(*keys).agg(F.min_by(F.struct("hpid", "distance_km", "free_beds", "score"), key).alias("b"))
+            .select(*keys, "b.*"))
+
+
+def emergency_recommendation(requests: DataFrame, facilities: DataFrame,
+                             bed_status: DataFrame) -> DataFrame:
+    """Pick one ER per recommendation request from its bed-search candidates.
+
+    Rooms are chosen per distinct point and radius; requests only get the
+    choice, with a templated reason in English for language exactly 'en',
+    otherwise Korean.
+    """
+    probes = routed_probes(requests, "recommend", RECOMMEND_PROBE_COLUMNS)
+    points = bed_points(probes)
+    best = choose_emergency_room(point_bed_candidates(points, facilities, bed_status), [*BED_POINT_KEYS, "_requests"])
     metres = F.round(F.col("distance_km") * 1000).cast("long").cast("string")
     beds = F.col("free_beds").cast("string")
     reason_en = F.concat(F.lit("Best balance of free beds and distance: "), beds,
                          F.lit(" general ER beds free, "), metres, F.lit(" m away."))
     reason_ko = F.concat(F.lit("여유 병상과 거리를 함께 고려한 추천: 응급실 일반 병상 "), beds,
                          F.lit("개 여유, 거리 "), metres, F.lit("m."))
-    return (best.join(probes.select("request_id", "language"), "request_id", "inner")
+    return (join_back(probes, best, points, BED_POINT_KEYS)
             .select("request_id", "hpid", "distance_km", "free_beds", "score", "language",
                     F.when(F.col("language") == "en", reason_en).otherwise(reason_ko).alias("reason")))
 
 
-def emergency_recommendation(requests: DataFrame, facilities: DataFrame,
-                             bed_status: DataFrame) -> DataFrame:
-    """Pick one ER per recommendation request from its bed-search candidates."""
-    probes = routed_probes(requests, "recommend", RECOMMEND_PROBE_COLUMNS)
-    return recommend_emergency_room(bed_candidates(probes, facilities, bed_status), probes)
-
-
 def request_pairs(requests: DataFrame, facilities: DataFrame,
                   radius_km: float = CLINIC_RADIUS_KM) -> DataFrame:
     """Every (request, facility) pair within ``radius_km``, any route."""
@@ -359,9 +375,11 @@ def pair_distances(requests: DataFrame, facilities: DataFrame) -> DataFrame:
             .select("request_id", "hpid", haversine_km("r_lat", "r_lng", "lat", "lon").alias("distance_km")))
 
 
-def search_counts(requests: DataFrame, results: DataFrame, route: str = "clinic") -> DataFrame:
-    """Results per request of a route, zero included."""
-    ids = requests.filter(F.col("route") == route).select("request_id").distinct()
-    hits = results.groupBy("request_id").agg(F.count(F.lit(1)).alias("hits"))
-    return (ids.join(hits, "request_id", "left")
-            .select("request_id", F.coalesce(F.col("hits"), F.lit(0)).cast("long").alias("hits")))
+def clinic_search_counts(requests: DataFrame, facilities: DataFrame, radius_km: float = CLINIC_RADIUS_KM) -> DataFrame:
+    """Results per clinic search request, zero included, counted once per point and department."""
+    probes = routed_probes(requests, "clinic", ["request_id", *CLINIC_POINT_KEYS]).filter(F.col("department").isNotNull())
+    points = search_points(probes, CLINIC_POINT_KEYS)
+    hits = clinic_pairs(points, facilities, radius_km).groupBy(*CLINIC_POINT_KEYS, "_requests").agg(F.count(F.lit(1)).alias("hits"))
+    found = join_back(probes, hits, points, CLINIC_POINT_KEYS).select("request_id", "hits")
+    ids = requests.filter(F.col("route") == "clinic").select("request_id").distinct()
+    return ids.join(found, "request_id", "left").select("request_id", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.operators import search
+from carepulse.operators import access, attribution, search
 from carepulse.sources import tables
 
 # Shared SQL fragments (DuckDB dialect) that restate the request rules:
@@ -259,9 +259,7 @@ def emergency_recommendation(spark: SparkSession, base: str) -> DataFrame:
 
 def search_counts(spark: SparkSession, base: str) -> DataFrame:
     """Clinic-search hits per clinic request, zero included."""
-    requests = tables.search_requests(spark, base)
-    results = search.clinic_search(requests, tables.facilities(spark, base))
-    return search.search_counts(requests, results, "clinic")
+    return search.clinic_search_counts(tables.search_requests(spark, base), tables.facilities(spark, base))
 
 
 def facility_detail(spark: SparkSession, base: str) -> DataFrame:
@@ -297,3 +295,26 @@ WITH {_PROBES_SQL}
 SELECT request_id, received_at, route, origin, lat, lng, department, language, req_at AS at,
        radius_km, hpid FROM probes
 """
+
+
+SEARCH_ATTRIBUTION_SQL = f"""
+WITH q AS (SELECT DISTINCT request_id, received_at, route, origin, hpid FROM search_requests),
+shown AS (SELECT request_id, hpid, rank FROM ({CLINIC_SEARCH_SQL}) UNION ALL SELECT request_id, hpid, rank FROM ({EMERGENCY_ROOM_SEARCH_SQL})
+          UNION ALL SELECT request_id, hpid, rank FROM ({EMERGENCY_BED_SEARCH_SQL})),
+s AS (SELECT q.request_id AS search_id, q.received_at, q.route, q.origin, shown.hpid, shown.rank FROM q JOIN shown USING (request_id)),
+m AS (SELECT d.request_id, arg_max({{'search_id': s.search_id, 'route': s.route, 'rank': s.rank}}, (s.received_at, s.search_id)) AS s
+      FROM q d JOIN s ON s.origin = d.origin AND s.hpid = d.hpid AND s.received_at BETWEEN d.received_at - INTERVAL 30 MINUTE AND d.received_at
+      WHERE d.route = 'detail' GROUP BY d.request_id)
+SELECT q.request_id, q.hpid, m.s.search_id AS search_id, m.s.route AS search_route, m.s.rank AS rank
+FROM q LEFT JOIN m USING (request_id) WHERE q.route = 'detail'
+"""
+
+
+def search_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """For each facility lookup, the search that led to it."""
+    return attribution.search_attribution(tables.search_requests(spark, base), tables.facilities(spark, base), tables.bed_status(spark, base))
+
+
+def emergency_placement(spark: SparkSession, base: str) -> DataFrame:
+    """A bed for each recommendation request in turn, no bed promised twice."""
+    return access.emergency_placement(tables.search_requests(spark, base), tables.facilities(spark, base), tables.bed_status(spark, base))

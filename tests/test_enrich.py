@@ -1,5 +1,7 @@
 """Batched service calls: retries, wrong-length replies and fallbacks."""
 
+import uuid
+
 from carepulse.functions.romanize import romanize
 from carepulse.operators import enrich
 
@@ -19,6 +21,27 @@ def test_call_service_retries_and_falls_back(spark):
     assert out == {"a": "A", "b": "B", "c": "C", "boom": None, None: None}
 
 
+def test_logged_replies_are_not_asked_for_again(spark, tmp_path):
+    calls, log = tmp_path / "calls", str(tmp_path / "log")
+    calls.mkdir()
+
+    def counted(texts):
+        for t in texts:
+            (calls / f"{t}-{uuid.uuid4().hex}").touch()
+        return flaky(texts)
+
+    def run(texts):
+        rows = enrich.call_service(spark.createDataFrame([(t,) for t in texts], "prompt string"), "prompt", counted, retries=0, log=log).collect()
+        asked = {f.name.split("-")[0] for f in calls.iterdir()}
+        for f in calls.iterdir():
+            f.unlink()
+        return {r.prompt: (r.response, r.failed) for r in rows}, asked
+
+    assert run(["a", "b", "boom", None]) == ({"a": ("A", False), "b": ("B", False), "boom": (None, True), None: (None, None)}, {"a", "b", "boom"})
+    assert run(["a", "b"]) == ({"a": ("A", False), "b": ("B", False)}, set())
+    assert run(["a", "c", "boom"]) == ({"a": ("A", False), "c": ("C", False), "boom": (None, True)}, {"c", "boom"})
+
+
 def test_translate_columns_keeps_source_on_hangul_or_failure(spark):
     def tr(texts):
         return ["Seoul 병원" if t == "서울병원" else ("Clinic" if t == "의원" else None) for t in texts]
