@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.operators import access, attribution, search
+from carepulse.operators import access, attribution, search, site_plan
 from carepulse.sources import tables
 
 # Shared SQL fragments (DuckDB dialect) that restate the request rules:
@@ -318,3 +318,8 @@ def search_attribution(spark: SparkSession, base: str) -> DataFrame:
 def emergency_placement(spark: SparkSession, base: str) -> DataFrame:
     """A bed for each recommendation request in turn, no bed promised twice."""
     return access.emergency_placement(tables.search_requests(spark, base), tables.facilities(spark, base), tables.bed_status(spark, base))
+
+
+def clinic_site_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Sites for new clinics, by the searches that now find none."""
+    return site_plan.clinic_site_plan(tables.search_requests(spark, base), tables.facilities(spark, base))
