@@ -171,7 +171,7 @@ def codec_for(spec_text: str) -> Codec:
     return Codec(spec_text)
 
 
-def text_parts(column: pa.Array, limit: int = 2 << 20) -> Iterator[tuple[int, list[str]]]:
+def text_parts(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, list[str]]]:
     """(first row, texts) of parts of about ``limit`` characters; null counts as empty."""
     held, size, first = [], 0, 0
     for i in range(0, len(column), 64):

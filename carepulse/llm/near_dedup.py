@@ -34,7 +34,7 @@ PIPELINE_SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
 HASHES = 64
 TREES = 12
-TURNS = (range(1), range(1, 4), range(4, TREES))
+TURNS = (range(1), range(1, TREES))
 BRANCHED_ABOVE = 256
 SMALL_NODE = 1024
 MEMBER_SHINGLES = 1 << 13

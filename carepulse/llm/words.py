@@ -15,7 +15,7 @@ SPACES = b" \t\n\x0b\x0c\r"
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 IS_SPACE = np.isin(np.arange(256), list(SPACES))
 FOLD = np.frombuffer(LOWER, np.uint8)
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _rng = np.random.default_rng(20240229)
