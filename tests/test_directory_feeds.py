@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from carepulse import schemas
 from carepulse.functions.geo import haversine_km
-from carepulse.operators import replies
-from carepulse.operators.components import connected_components
+from carepulse.operators import components, replies
 from carepulse.operators.directory import facility_export
 from carepulse.operators.drift import full_dump_drift
 from carepulse.operators.feedjobs import nearby_items
@@ -18,9 +17,11 @@ from carepulse.sources.feed_writer import read_pages, write_pages
 from tests.conftest import data_dir
 
 
-def test_components_of_text_ids(spark):
+@pytest.mark.parametrize("few", [0, components.FEW_LINKS])
+def test_components_of_text_ids(spark, monkeypatch, few):
+    monkeypatch.setattr(components, "FEW_LINKS", few)
     links = [(f"n{i}", f"n{i + 1}") for i in range(1, 9)] + [("x", "z"), ("z", "y"), ("q", "q")]
-    found = connected_components(spark.createDataFrame(links, "a string, b string"))
+    found = components.connected_components(spark.createDataFrame(links, "a string, b string"))
     assert {tuple(r) for r in found.collect()} == {(f"n{i}", "n1") for i in range(1, 10)} | {("x", "x"), ("y", "x"), ("z", "x")}
 
 
