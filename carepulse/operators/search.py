@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from carepulse.functions.geo import haversine_km, micro_km, valid_point
 from carepulse.functions.hours import is_open
 from carepulse.operators.probes import normalize_probes, routed_probes
-from carepulse.operators.spatial import CELL_SIZES_KM, canonical_lat_lon, covering_cells, in_all_sizes, own_cell, radius_join
+from carepulse.operators.spatial import CELL_SIZES_KM, canonical_lat_lon, cell_width_km, covering_cells, in_all_sizes, own_cell, radius_join
 
 CLINIC_RADIUS_KM = 3.0
 ER_RADIUS_KM = 10.0
@@ -270,27 +270,26 @@ def ranked_request_pairs(requests: DataFrame, facilities: DataFrame,
             .select("request_id", "hpid", "distance_km", F.col("rank").cast("int").alias("rank")))
 
 
+# How often the largest cells are halved to find a radius that is sure to hold enough places.
+SURE_SIZES = 3
+
+
 def _with_sure_radius(points: DataFrame, places: DataFrame, point_keys, k: int, max_km: float) -> DataFrame:
     """Adds ``_radius``, within which each point has ``k`` places for sure, at most ``max_km``.
 
     Places are counted in cells of several sizes.  Where a point's own cell holds
-    ``k`` places, they lie within the cell's height plus its width, which is at
-    most twice the height.
+    ``k`` places, they lie within the cell's height plus its width.
     """
-    sizes = tuple(max_km / 3 / 2**i for i in range(SURE_SIZES))
+    sizes = tuple(max_km / 4 / 2**i for i in range(SURE_SIZES))
     crowded = (own_cell(in_all_sizes(places.select("lat", "lon"), sizes), "size").groupBy("size", "cy", "cx")
                .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= k).drop("_n"))
     cells = own_cell(in_all_sizes(points.select(*point_keys), sizes), "size", "lat", "lng").join(crowded, ["size", "cy", "cx"])
     # A thousandth is added so that no place outside ties with the last one inside.
-    sure = cells.groupBy(*point_keys).agg((3 * F.min("size") + 0.001).alias("_sure"))
+    sure = cells.groupBy(*point_keys).agg((F.min(F.col("size") + cell_width_km("cy", "size")) + 0.001).alias("_sure"))
     return (points.join(sure, point_keys, "left")
             .withColumn("_radius", F.least(F.coalesce("_sure", F.lit(max_km)), F.lit(max_km))).drop("_sure"))
 
 
-# Cell sizes tried to find a radius that is sure to hold enough places.
-SURE_SIZES = 4
-
-
 def nearest_k(points: DataFrame, places: DataFrame, point_keys, k: int, max_km: float) -> DataFrame:
     """The ``k`` nearest places within ``max_km`` of each point, ranked 1..k.
 
@@ -299,8 +298,9 @@ def nearest_k(points: DataFrame, places: DataFrame, point_keys, k: int, max_km:
     instead of the search area.
     """
     bounded = _with_sure_radius(points, places, point_keys, k, max_km)
+    # Sure radii are slightly above half, a quarter and an eighth of the largest.
     pairs = radius_join(bounded, places, "_radius", point_keys=point_keys, point_lat="lat", point_lon="lng",
-                        cell_km=[max_km / 2**i + 0.001 for i in range(SURE_SIZES)])
+                        cell_km=[1.001 * max_km / 2**i + 0.001 for i in range(SURE_SIZES + 1)])
     return rank_by_distance(pairs.drop("_radius"), point_keys).filter(F.col("rank") <= k)
 
 

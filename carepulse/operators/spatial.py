@@ -66,10 +66,20 @@ def _row(lat: Column, height: Column) -> Column:
     return F.floor((lat + 90.0) / height)
 
 
+def _longest_parallel(row: Column, height: Column) -> Column:
+    """Length of a row's longest parallel, in degrees of the equator."""
+    return 360.0 * F.cos(F.radians(F.greatest(F.lit(0.0), row * height - 90.0, 90.0 - (row + 1) * height)))
+
+
 def _cells_in_row(row: Column, height: Column) -> Column:
     """As many cells as fit the row's longest parallel, at least one."""
-    nearest_equator = F.greatest(F.lit(0.0), row * height - 90.0, 90.0 - (row + 1) * height)
-    return F.greatest(F.floor(360.0 * F.cos(F.radians(nearest_equator)) / height), F.lit(1).cast("long"))
+    return F.greatest(F.floor(_longest_parallel(row, height) / height), F.lit(1).cast("long"))
+
+
+def cell_width_km(row: str, size: str) -> Column:
+    """Width of the cells in a row of the grid of ``size`` km, where they are widest."""
+    height = F.col(size) / KM_PER_DEGREE
+    return KM_PER_DEGREE * _longest_parallel(F.col(row), height) / _cells_in_row(F.col(row), height)
 
 
 def _in_row(lon: Column, cells: Column) -> Column:

@@ -237,8 +237,3 @@ def feed_items(pages: DataFrame, kind: str = DIRECTORY) -> DataFrame:
     if kind == DIRECTORY:
         return items.select(*DIRECTORY_ITEM_COLUMNS)
     return items
-
-
-def usable_items(pages: DataFrame, kind: str) -> DataFrame:
-    """Items of usable pages, with ``run_start`` for ordering."""
-    return explode_items(usable_pages(pages, kind))
