@@ -37,7 +37,9 @@ def with_row_key(df: DataFrame, *columns) -> DataFrame:
 
 def keep_rows(df: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``df`` (see :func:`as_files`) that ``keys`` names, once for each time it names them."""
-    named = keys.select(F.col("row_file").alias("_keep_file"), F.col("row_index").alias("_keep_index"))
-    return (df.withColumns({"_row_file": F.col("_metadata.file_path"), "_row_index": F.col("_metadata.row_index")})
-            .join(named, (F.col("_row_file") == F.col("_keep_file")) & (F.col("_row_index") == F.col("_keep_index")))
+    # Names that no column of the table has.
+    file, index, keep_file, keep_index = (max([*df.columns, ""], key=len) + end for end in ("_file", "_index", "_keep_file", "_keep_index"))
+    named = keys.select(F.col("row_file").alias(keep_file), F.col("row_index").alias(keep_index))
+    return (df.withColumns({file: F.col("_metadata.file_path"), index: F.col("_metadata.row_index")})
+            .join(named, (F.col(f"`{file}`") == F.col(f"`{keep_file}`")) & (F.col(f"`{index}`") == F.col(f"`{keep_index}`")))
             .select(*[F.col(f"`{c}`") for c in df.columns]))
