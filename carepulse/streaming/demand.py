@@ -43,7 +43,7 @@ def demand_spikes(counts: DataFrame) -> DataFrame:
     so that equality is never a spike.
     """
     start = counts.filter("department IS NULL").select(F.min("hour")).scalar()
-    hours = F.floor(F.unix_seconds(F.col("hour").cast("timestamp")) / 3600)
+    hours = F.unix_date(F.to_date("hour")) * 24 + F.hour("hour")
     day_before = Window.partitionBy(*CELL).orderBy("at").rangeBetween(-BASE_HOURS, -1)
     total, squares = (F.coalesce(F.sum(c).over(day_before), F.lit(0)) for c in (F.col("n"), F.col("n") * F.col("n")))
     rated = (counts.filter("department IS NOT NULL").groupBy(*CELL, "hour").agg(F.sum("n").alias("n"))
