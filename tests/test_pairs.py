@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 
 from carepulse.operators.spatial import pairs_near, radius_join
-from carepulse.plans import search
+from carepulse.plans import hexgrid, search
 from tests.conftest import data_dir
 
 
 @pytest.mark.parametrize("job, measure", [
-    (search.radius_join, "ASIN("), (search.rank_by_distance, "ASIN("), (search.emergency_bed_search, "ASIN("), (search.emergency_room_search, "ASIN("), (search.clinic_search, "ASIN(")])
+    (search.radius_join, "ASIN("), (search.rank_by_distance, "ASIN("), (search.emergency_bed_search, "ASIN("),
+    (search.emergency_room_search, "ASIN("), (search.clinic_search, "ASIN("), (hexgrid.hex_radius_candidates, "abs(")])
 def test_pairs_are_not_shuffled(spark, job, measure):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert measure in plan.split("Exchange")[0]
