@@ -2,6 +2,8 @@
 
 import uuid
 
+import pyarrow as pa
+
 from carepulse.functions.romanize import romanize
 from carepulse.operators import enrich
 
@@ -116,3 +118,10 @@ def test_translate_facility_names_round_trip(spark):
                 assert en == src and not ok
             else:
                 assert en == romanize(src) and ok
+
+
+def test_each_call_hands_on_its_own_replies():
+    schema = pa.schema([("text", pa.string()), ("reply", pa.string()), ("failed", pa.bool_())])
+    texts = pa.RecordBatch.from_pydict({"text": ["a", "b", "c", "d", "e"]})
+    parts = list(enrich._responder_udf(lambda asked: [t.upper() for t in asked], 2, 0, schema)([texts]))
+    assert [p.column("reply").to_pylist() for p in parts] == [["A", "B"], ["C", "D"], ["E"]]
