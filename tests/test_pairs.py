@@ -33,3 +33,12 @@ def test_pairs_near_equal_the_radius_join(spark, radius):
     for x in sorted(found, key=lambda x: (x.id, round(x.distance_km, 6), x.hpid)):
         ranks[x.id] = ranks.get(x.id, 0) + 1
         assert x.rank == ranks[x.id]
+
+
+@pytest.mark.parametrize("radius", [3.0, "radius"])
+def test_pairs_are_found_in_as_many_tasks_as_they_need(spark, radius):
+    points = spark.createDataFrame([(1, 37.5, 127.0, 2.0)], "id long, lat double, lng double, radius double")
+    places = spark.createDataFrame([("a", 37.5, 127.0)], "hpid string, lat double, lon double")
+    plan = pairs_near(points, places, radius, spread_by=["id"], ranked=True)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(dealt) == 2 and all("REPARTITION_BY_NUM" in line for line in dealt)
