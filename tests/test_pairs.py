@@ -42,3 +42,9 @@ def test_pairs_are_found_in_as_many_tasks_as_they_need(spark, radius):
     plan = pairs_near(points, places, radius, spread_by=["id"], ranked=True)._jdf.queryExecution().executedPlan().toString()
     dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(dealt) == 2 and all("REPARTITION_BY_NUM" in line for line in dealt)
+
+
+def test_choosing_a_room_keeps_one_number_per_point(spark):
+    plan = search.emergency_recommendation(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert any(" HashAggregate" in line and "partial_max(" in line and "ASIN(" not in line for line in plan.splitlines())
+    assert not any("Window" in line for line in plan.splitlines())
