@@ -48,3 +48,10 @@ def test_choosing_a_room_keeps_one_number_per_point(spark):
     plan = search.emergency_recommendation(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert any(" HashAggregate" in line and "partial_max(" in line and "ASIN(" not in line for line in plan.splitlines())
     assert not any("Window" in line for line in plan.splitlines())
+
+
+def test_named_places_keep_their_rank_among_all(spark):
+    points = spark.createDataFrame([(1, 37.5, 127.0, ["c", "far"]), (2, 37.5, 127.0, [])], "id long, lat double, lng double, named array<string>")
+    places = spark.createDataFrame([("a", 37.5, 127.0), ("b", 37.501, 127.0), ("c", 37.502, 127.0), ("far", 38.5, 127.0)], "hpid string, lat double, lon double")
+    found = pairs_near(points, places, 3.0, spread_by=["id"], ranked=True)
+    assert [(r.id, r.hpid, r["rank"]) for r in found.collect()] == [(1, "c", 3)]
