@@ -244,7 +244,9 @@ def _compare(docs: DataFrame, tokens: DataFrame, blocks: DataFrame, width: int)
         return None
     rows = tokens.join(alike.select("set_id").distinct(), "set_id", "left_semi").select(*ROW_KEY)
     sets = materialize(keep_rows(docs, rows).select("text").mapInArrow(_set_rows(width), "set_id long, shingles binary"), "sets")
-    return materialize(_in_blocks(alike.join(sets, "set_id"), _confirmed, "a long, b long"), "links")
+    # A set meets its shingles once, however many blocks it is in.
+    members = alike.groupBy("set_id").agg(F.collect_list(F.struct("block", "label")).alias("at")).join(sets, "set_id")
+    return materialize(_in_blocks(members.select("set_id", "shingles", F.inline("at")), _confirmed, "a long, b long"), "links")
 
 
 def _labelled(members: DataFrame, labels: DataFrame | None) -> DataFrame:
