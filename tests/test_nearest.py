@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from carepulse.operators.search import nearest_k, nearest_place
+from carepulse.operators.search import _with_sure_radius, nearest_k, nearest_place
 
 
 def km(a, b):
@@ -31,3 +31,18 @@ def test_nearest_places_equal_all_pairs(spark):
         assert found == {x: [i for d, i in near[:k] if d <= 5.0] for x, near in ranked.items() if near[0][0] <= 5.0}
     nearest = {(x.lat, x.lng): x.nearest_km for x in nearest_place(p, h, ["lat", "lng"]).collect()}
     assert nearest == pytest.approx({x: near[0][0] for x, near in ranked.items()}, abs=1e-5)
+
+
+def test_search_radii_shrink_as_places_grow_dense(spark):
+    r = np.random.default_rng(3)
+    k, n = 10, 20_000
+    places = spark.createDataFrame([(f"h{i}", *x) for i, x in enumerate((r.random((n, 2)) * 0.02 + [37.5, 127.0]).tolist())], "hpid string, lat double, lon double")
+    points = spark.createDataFrame((r.random((50, 2)) * 0.018 + [37.501, 127.001]).tolist() + [[37.5, 127.04]], "lat double, lng double")
+    spots = places.collect()
+    for x in _with_sure_radius(points, places, k, 5.0)[0].collect():
+        near = sorted(km((x.lat, x.lng), (p.lat, p.lon)) for p in spots)
+        assert near[k - 1] <= x._radius
+        if x.lng < 127.03:
+            assert sum(d <= x._radius for d in near) < 50 * k
+        else:
+            assert x._radius < 5.0
