@@ -3,14 +3,17 @@
 import numpy as np
 import pytest
 
-from carepulse.operators.spatial import pairs_near, radius_join
-from carepulse.plans import hexgrid, search
+from pyspark.sql import functions as F
+
+from carepulse.operators.spatial import gather_near, pairs_near, radius_join
+from carepulse.plans import hexgrid, search, text
 from tests.conftest import data_dir
 
 
 @pytest.mark.parametrize("job, measure", [
     (search.radius_join, "ASIN("), (search.rank_by_distance, "ASIN("), (search.emergency_bed_search, "ASIN("),
-    (search.emergency_room_search, "ASIN("), (search.clinic_search, "ASIN("), (hexgrid.hex_radius_candidates, "abs(")])
+    (search.emergency_room_search, "ASIN("), (search.clinic_search, "ASIN("), (hexgrid.hex_radius_candidates, "abs("),
+    (text.recommendation_prompts, "ASIN(")])
 def test_pairs_are_not_shuffled(spark, job, measure):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert measure in plan.split("Exchange")[0]
@@ -55,3 +58,10 @@ def test_named_places_keep_their_rank_among_all(spark):
     places = spark.createDataFrame([("a", 37.5, 127.0), ("b", 37.501, 127.0), ("c", 37.502, 127.0), ("far", 38.5, 127.0)], "hpid string, lat double, lon double")
     found = pairs_near(points, places, 3.0, spread_by=["id"], ranked=True)
     assert [(r.id, r.hpid, r["rank"]) for r in found.collect()] == [(1, "c", 3)]
+
+
+def test_gathered_places_are_in_order_and_points_without_any_stay(spark):
+    points = spark.createDataFrame([(1, 37.5, 127.0, 3.0), (2, 10.0, 10.0, 3.0), (3, 37.5, 127.0, -1.0)], "id long, lat double, lng double, radius double")
+    places = spark.createDataFrame([("c", 37.502, 127.0), ("b", 37.5, 127.0), ("a", 37.5, 127.0), ("far", 38.5, 127.0)], "hpid string, lat double, lon double")
+    found = gather_near(points, places, "radius", F.col("place.hpid"), spread_by=["id"])
+    assert {r.id: r.found for r in found.collect()} == {1: ["a", "b", "c"], 2: [], 3: []}
