@@ -3,6 +3,7 @@
 import uuid
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from carepulse.functions.romanize import romanize
 from carepulse.operators import enrich
@@ -44,6 +45,20 @@ def test_logged_replies_are_not_asked_for_again(spark, tmp_path):
     assert run(["a", "c", "boom"]) == ({"a": ("A", False), "c": ("C", False), "boom": (None, True)}, {"c", "boom"})
 
 
+def test_prompts_are_answered_where_they_are_built(spark, tmp_path):
+    requests = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, "boom"), (5, None)], "request_id long, said string")
+
+    def counted(texts):
+        for t in texts:
+            (tmp_path / f"{t}-{uuid.uuid4().hex}").touch()
+        return flaky(texts)
+
+    rows = enrich.batch_responses_where_built(requests, lambda r: r.select("request_id", F.col("said").alias("prompt")), counted, batch_size=1, retries=0)
+    assert {r.request_id: (r.said, r.response, r.failed) for r in rows.collect()} == {
+        1: ("a", "A", False), 2: ("a", "A", False), 3: ("b", "B", False), 4: ("boom", None, True), 5: (None, None, None)}
+    assert sorted(f.name.split("-")[0] for f in tmp_path.iterdir() if "boom" not in f.name) == ["a", "b"]
+
+
 def test_translate_columns_keeps_source_on_hangul_or_failure(spark):
     def tr(texts):
         return ["Seoul 병원" if t == "서울병원" else ("Clinic" if t == "의원" else None) for t in texts]
@@ -103,7 +118,6 @@ def test_model_recommendation_agrees_with_the_formula(spark):
 
 
 def test_translate_facility_names_round_trip(spark):
-    from pyspark.sql import functions as F
     from carepulse.plans import enrich as plans
     from carepulse.sources import tables
     from tests.conftest import data_dir
