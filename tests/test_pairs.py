@@ -6,14 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from carepulse.operators.spatial import gather_near, pairs_near, radius_join
-from carepulse.plans import hexgrid, search, text
+from carepulse.plans import enrich, hexgrid, search, text
 from tests.conftest import data_dir
 
 
 @pytest.mark.parametrize("job, measure", [
     (search.radius_join, "ASIN("), (search.rank_by_distance, "ASIN("), (search.emergency_bed_search, "ASIN("),
     (search.emergency_room_search, "ASIN("), (search.clinic_search, "ASIN("), (hexgrid.hex_radius_candidates, "abs("),
-    (text.recommendation_prompts, "ASIN(")])
+    (text.recommendation_prompts, "ASIN("), (enrich.batch_responses, "ASIN(")])
 def test_pairs_are_not_shuffled(spark, job, measure):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert measure in plan.split("Exchange")[0]
